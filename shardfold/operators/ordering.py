@@ -89,11 +89,17 @@ def _prefix_counts(hist: DataFrame, value: str, count: str, descending: bool) ->
     )
 
 
-def competition_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True) -> DataFrame:
+def competition_rank(
+    df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True, materialize: bool = True
+) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows whose ``value`` comes strictly earlier in the order.
 
-    Equal values share a rank (SQL ``RANK``), so the column does not depend on tie order.
+    Equal values share a rank (SQL ``RANK``), so the column does not depend on tie order. The
+    input is used twice (for the histogram and for the join back), so by default it is
+    checkpointed once rather than computed twice.
     """
-    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("__count"))
+    checkpoint_root(df.sparkSession)
+    base = df.checkpoint(eager=True) if materialize else df
+    hist = base.groupBy(value).agg(F.count(F.lit(1)).alias("__count"))
     before = _prefix_counts(hist, value, "__count", descending)
-    return df.join(before, value).withColumn(rank_col, (F.col("__before") + 1).cast("bigint")).drop("__before")
+    return base.join(before, value).withColumn(rank_col, (F.col("__before") + 1).cast("bigint")).drop("__before")

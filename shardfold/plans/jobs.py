@@ -12,8 +12,10 @@ swapped in.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -123,6 +125,8 @@ class Consolidation:
     pull_ledger: str = "pull_ledger"
     cleanse_ledger: str = "cleanse_ledger"
     keywords: tuple[str, ...] = field(default=())
+    parallelism: int = 1
+    _ledger_lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @property
     def run_key(self) -> str:
@@ -141,6 +145,29 @@ class Consolidation:
     def manifest_frame(self) -> DataFrame:
         return self.spark.createDataFrame([(s.name,) for s in self.specs], "name string")
 
+    def record(self, ledger: str, row: DataFrame) -> None:
+        """Append a ledger row; appends to one table are serialised across table threads."""
+        with self._ledger_lock:
+            self.lake.append(ledger, row)
+
+
+def for_each_table(ctx: Consolidation, work: Callable[[TableSpec], tuple]) -> list[tuple]:
+    """Run ``work`` for every manifest entry and return the results in manifest order.
+
+    With ``parallelism > 1`` tables run as concurrent Spark jobs from a thread pool, so small
+    tables do not leave the cluster idle while a large one finishes (use the FAIR scheduler to
+    share executors evenly). Every started table runs to its end; the first error is raised
+    afterwards, so no table is left half-recorded.
+    """
+    if ctx.parallelism <= 1:
+        return [work(spec) for spec in ctx.specs]
+    with ThreadPoolExecutor(max_workers=ctx.parallelism, thread_name_prefix="table") as pool:
+        futures = [pool.submit(work, spec) for spec in ctx.specs]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return [f.result() for f in futures]
+
 
 def _observed(df: DataFrame | None) -> tuple[DataFrame | None, Observation | None]:
     if df is None:
@@ -168,12 +195,13 @@ def pull_tables(ctx: Consolidation) -> DataFrame:
     writes. Sources with a slice column are read in month slices.
     """
     require_valid(ctx.spark, ctx.sources, ctx.pairs, ctx.specs)
-    out = []
-    for spec in ctx.specs:
+
+    def pull(spec: TableSpec) -> tuple:
         parts = staging_parts(ctx.sources, ctx.pairs, spec, tagged=False, sliced=True)
         live, archive = _stage(ctx, spec, parts)
-        out.append((spec.name, live, archive, live + archive))
-    return ctx.spark.createDataFrame(out, PULL_SCHEMA)
+        return (spec.name, live, archive, live + archive)
+
+    return ctx.spark.createDataFrame(for_each_table(ctx, pull), PULL_SCHEMA)
 
 
 def _done_names(ctx: Consolidation, remaining: DataFrame) -> set[str]:
@@ -191,11 +219,10 @@ def pull_resumable(ctx: Consolidation) -> DataFrame:
     require_valid(ctx.spark, ctx.sources, ctx.pairs, ctx.specs)
     ledger = ctx.lake.maybe(ctx.pull_ledger)
     done = _done_names(ctx, skip_completed(ctx.manifest_frame(), ledger))
-    out = []
-    for spec in ctx.specs:
+
+    def pull(spec: TableSpec) -> tuple:
         if spec.name in done:
-            out.append((spec.name, True, None, None, None))
-            continue
+            return (spec.name, True, None, None, None)
         stg = ctx.staging_name(spec.name)
         if ctx.lake.recover(stg, ctx.run_key):
             counts = ctx.lake.read(stg).agg(
@@ -205,9 +232,10 @@ def pull_resumable(ctx: Consolidation) -> DataFrame:
         else:
             parts = staging_parts(ctx.sources, ctx.pairs, spec, tagged=True, sliced=True)
             live, archive = _stage(ctx, spec, parts)
-        ctx.lake.append(ctx.pull_ledger, ctx.spark.createDataFrame([(spec.name, ctx.run_ts)], PULL_LEDGER_SCHEMA))
-        out.append((spec.name, False, live, archive, live + archive))
-    return ctx.spark.createDataFrame(out, RESUMABLE_SCHEMA)
+        ctx.record(ctx.pull_ledger, ctx.spark.createDataFrame([(spec.name, ctx.run_ts)], PULL_LEDGER_SCHEMA))
+        return (spec.name, False, live, archive, live + archive)
+
+    return ctx.spark.createDataFrame(for_each_table(ctx, pull), RESUMABLE_SCHEMA)
 
 
 def to_ods(df: DataFrame, spec: TableSpec, run_ts: dt.datetime) -> DataFrame:
@@ -237,11 +265,10 @@ def cleanse_tables(
     if skip_finished:
         ledger = ctx.lake.maybe(ctx.cleanse_ledger)
         done = _done_names(ctx, skip_completed_today(ctx.manifest_frame(), ledger, ctx.run_date))
-    out = []
-    for spec in ctx.specs:
+
+    def cleanse(spec: TableSpec) -> tuple:
         if spec.name in done:
-            out.append((spec.name, True, None, None, None))
-            continue
+            return (spec.name, True, None, None, None)
         began = time.monotonic()
         ods_name = ctx.ods_name(spec.name)
         source, staged_obs = _observed(staging(spec))
@@ -254,11 +281,12 @@ def cleanse_tables(
             staged_rows, ods_rows = _rows(staged_obs), _rows(ods_obs)
         partitions = len(ctx.lake.partitions(ods_name))
         elapsed = int((time.monotonic() - began) * 1000)
-        ctx.lake.append(
+        ctx.record(
             ctx.cleanse_ledger, ctx.spark.createDataFrame([(spec.name, elapsed, ctx.run_date)], CLEANSE_LEDGER_SCHEMA)
         )
-        out.append((spec.name, False, staged_rows, ods_rows, partitions))
-    return ctx.spark.createDataFrame(out, CLEANSE_SCHEMA)
+        return (spec.name, False, staged_rows, ods_rows, partitions)
+
+    return ctx.spark.createDataFrame(for_each_table(ctx, cleanse), CLEANSE_SCHEMA)
 
 
 def _layer_condition(df: DataFrame, spec: TableSpec, start, end, partitioned: bool):

@@ -9,10 +9,10 @@ Sinks:
 * Staging append uses the file sink, whose metadata log makes appends exactly-once across
   restarts: a batch either appears once or not at all.
 * Keyed results (latest row per key, counts per month or word) are stateful aggregations in
-  update mode. Each micro-batch emits only the keys it changed, written idempotently into that
-  batch's own folder (a retried batch overwrites its own output). The current table is the
-  newest emitted row per key, read with :func:`read_keyed_changes`; its size follows the
-  number of changes, not the number of input rows.
+  update mode. Each micro-batch appends only the keys it changed into that batch's own folder.
+  A batch replayed after a restart recomputes the same rows from the same saved state, so a
+  second copy changes nothing: the current table is the newest emitted row per key, read with
+  :func:`read_keyed_changes`. Its size follows the number of changes, not of input rows.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def staging_append(stream: DataFrame, sink_path: str, checkpoint: str, *, availa
 
 def _keyed_sink(sink_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_path}/{BATCH_COL}={batch_id}")
+        batch.write.mode("append").parquet(f"{sink_path}/{BATCH_COL}={batch_id}")
 
     return write
 

@@ -19,6 +19,7 @@ def test_failed_replace_keeps_old_rows_and_schema(spark):
     lake = Lake.scratch(spark, "t_replace")
     old = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     lake.publish("stg", old)
+    # A made-up write that fails partway through, standing in for a crashed job.
     broken = spark.createDataFrame([("x",), ("y",)], "other string").withColumn(
         "boom", F.when(F.col("other") == "y", F.raise_error(F.lit("write failed partway"))).otherwise(F.lit(1))
     )

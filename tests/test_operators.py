@@ -30,6 +30,7 @@ LIVE_SCHEMA = "locno string, owner_no string, adj_no string, edittm timestamp_nt
 
 @pytest.fixture()
 def header_tables(spark):
+    # Made-up adjustment headers for the test: one warehouse, reordered and drifted archive columns.
     live = spark.createDataFrame(
         [
             ("L1", "O1", "A1", D(2019, 3, 1, 10), Decimal("5.00"), "new"),
