@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shardfold.functions.temporal import DEFAULT_VERSION, TimeLike, month_text, version_key
+from shardfold.functions.temporal import DEFAULT_VERSION, TimeLike, month_text, time_lit, time_text, version_key
 from shardfold.operators.combine import ARCHIVE, LIVE, ORIGIN_COL, archive_schemas_for
 
 
@@ -211,3 +211,60 @@ def archive_schema_counts(archive: DataFrame, pairs: DataFrame, table: str, sche
         F.col("null_versions").cast("bigint"),
         F.coalesce("__listed", F.lit(False)).alias("registered"),
     )
+
+
+def sentinel_counts(
+    staging: DataFrame,
+    kept: DataFrame,
+    version_col: str,
+    sentinels: Sequence[TimeLike],
+    sources: Sequence[str],
+    origin_col: str = ORIGIN_COL,
+) -> DataFrame:
+    """Rows whose version is a sentinel value, per source and sentinel, beside how many survive dedup.
+
+    ``staging`` and ``kept`` (the rows the cleanse rule keeps) carry the origin tag. Every
+    source and sentinel appears, zero counts included. The sentinel filter is an ``IN`` list of
+    typed literals, so it reaches the scan.
+    """
+    dtype = staging.schema[version_col].dataType
+    values = [time_lit(s, dtype) for s in sentinels]
+    label = F.when(_q(origin_col) == LIVE, "live").otherwise("archive")
+
+    def per(df: DataFrame, name: str) -> DataFrame:
+        return (
+            df.where(_q(version_col).isin(*values))
+            .groupBy(label.alias("source"), _q(version_col).alias("sentinel"))
+            .agg(F.count(F.lit(1)).alias(name))
+        )
+
+    spark = staging.sparkSession
+    combos = [(source, time_text(s)) for source in sources for s in sentinels]
+    grid = spark.createDataFrame(combos, "source string, sentinel string").withColumn(
+        "sentinel", F.col("sentinel").cast(dtype)
+    )
+    joined = grid.join(per(staging, "rows"), ["source", "sentinel"], "left").join(per(kept, "kept_rows"), ["source", "sentinel"], "left")
+    return joined.select(
+        "source",
+        "sentinel",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("kept_rows", F.lit(0)).cast("bigint").alias("kept_rows"),
+    )
+
+
+def archive_only_keys(live: DataFrame, archive: DataFrame, keys: Sequence[str], schema_col: str = "arch_schema") -> DataFrame:
+    """Per archive schema, the keys (and their rows) that no live row carries.
+
+    A null-safe anti join on the key, then one aggregation per schema; AQE splits skewed join
+    partitions, and the live side ships only its distinct keys.
+    """
+    live_keys = live.select(*[_q(k) for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = archive[k].eqNullSafe(live_keys[k])
+        cond = c if cond is None else cond & c
+    only = archive.join(live_keys, cond, "left_anti")
+    per_key = only.groupBy(_q(schema_col).alias("arch_schema"), *[_q(k) for k in keys]).agg(F.count(F.lit(1)).alias("__rows"))
+    return per_key.groupBy("arch_schema").agg(
+        F.count(F.lit(1)).alias("keys"), F.sum("__rows").cast("bigint").alias("rows")
+    )

@@ -23,6 +23,7 @@ from shardfold.operators.combine import (
     LIVE,
     ORIGIN_COL,
     align_schema,
+    archive_schemas_for,
     consolidate as consolidate_modes,
     project_to_target as project_columns,
     tag_provenance as tag,
@@ -440,3 +441,42 @@ def current_versions(spark: SparkSession, root: str, table: str = "adj_dtl", run
     src = folder(spark, root)
     spec = spec_of(src, table)
     return to_ods(manifest_staging(src, spec), spec, run_ts)
+
+
+# Versions that stand for "unknown" or "forever" in the sources rather than real edit times.
+SENTINEL_VERSIONS = ("1900-01-01 00:00:00", "1970-01-01 00:00:00", "2099-12-31 00:00:00")
+
+
+def sentinel_version_report(spark: SparkSession, root: str, sentinels: Sequence[str] = SENTINEL_VERSIONS) -> DataFrame:
+    """Per versioned manifest table, source and sentinel version: rows carrying it and rows the cleanse keeps.
+
+    Sentinels decide dedup winners (a 2099 version beats every real edit) and fall outside read
+    slices, so they are worth watching before a load.
+    """
+    src = folder(spark, root)
+    parts = []
+    for spec in specs_of(src):
+        if not spec.version_col:
+            continue
+        staging = manifest_staging(src, spec)
+        kept = dedup.keep_by_rule(staging, spec.keys, spec.version_col)
+        sources = [s for s, modes in (("live", "13"), ("archive", "23")) if spec.mode in modes]
+        counted = profiling.sentinel_counts(staging, kept, spec.version_col, sentinels, sources)
+        parts.append(counted.select(F.lit(spec.name).alias("table_name"), "*"))
+    return _union(parts)
+
+
+def archive_only_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per keyed manifest table with archives and per registered schema: keys found in no live row."""
+    src = folder(spark, root)
+    pairs = pairs_of(src)
+    parts = []
+    for spec in specs_of(src):
+        if not spec.keys or spec.mode not in ("2", "3"):
+            continue
+        archive = src.archive(spec.name)
+        schemas = archive_schemas_for(pairs, spec.name)
+        registered = archive.join(schemas, archive["arch_schema"] == schemas["_schema"], "left_semi")
+        only = profiling.archive_only_keys(src.live(spec.name), registered, spec.keys)
+        parts.append(only.select(F.lit(spec.name).alias("table_name"), "arch_schema", F.col("keys").cast("bigint"), "rows"))
+    return _union(parts)

@@ -83,7 +83,7 @@ def merge_into_ods(
         r[PARTITION_COL]
         for r in old_touched.select(PARTITION_COL).union(winners.select(PARTITION_COL)).distinct().collect()
     }
-    keep = existing.where(F.col(PARTITION_COL).isin(sorted(affected))) if affected else existing.limit(0)
+    keep = existing.where(F.col(PARTITION_COL).isin(sorted(affected)) if affected else F.lit(False))
     untouched_in_affected = keep.join(touched, _key_match(keep, touched, spec.keys), "left_anti")
     rewritten = untouched_in_affected.unionByName(winners.select(*existing.columns))
     old_months = set(lake.partitions(name))
