@@ -1,8 +1,9 @@
 """End-to-end jobs: pull into staging, cleanse into the ODS, audit counts, and the nightly run.
 
-Each table is one set of Spark jobs planned from its manifest entry. Row counts are taken with
-``DataFrame.observe`` during the write itself, so a count never needs a second pass over the
-sources. Writes go through :class:`~shardfold.sources.lake.Lake`, which publishes a new
+Each table is one set of Spark jobs planned from its manifest entry. Staging row counts are
+taken with ``DataFrame.observe`` during the write itself: the staging write has no shuffle, so
+each partition's rows are counted once, by the task whose result is committed. Counts behind a
+shuffle are read back from the committed table instead. Writes go through :class:`~shardfold.sources.lake.Lake`, which publishes a new
 version only after it has been written completely; ledger rows are appended last, so a
 stopped run leaves either no trace of a table or a finished, recorded table. Rerunning with
 the same run time skips finished tables and completes a publish that was written but not
@@ -271,14 +272,13 @@ def cleanse_tables(
             return (spec.name, True, None, None, None)
         began = time.monotonic()
         ods_name = ctx.ods_name(spec.name)
-        source, staged_obs = _observed(staging(spec))
-        ods, ods_obs = _observed(to_ods(source, spec, ctx.run_ts))
-        if ctx.lake.recover(ods_name, ctx.run_key):
-            table = ctx.lake.read(ods_name)
-            staged_rows, ods_rows = staging(spec).count(), table.count()
-        else:
+        source = staging(spec)
+        ods = to_ods(source, spec, ctx.run_ts)
+        if not ctx.lake.recover(ods_name, ctx.run_key):
             ctx.lake.publish(ods_name, ods, partition_by=["partition_date"], run_key=ctx.run_key)
-            staged_rows, ods_rows = _rows(staged_obs), _rows(ods_obs)
+        # Counted from the inputs and the committed table rather than observed mid-plan: rows
+        # observed before a shuffle would be counted again if a lost executor's map stage re-ran.
+        staged_rows, ods_rows = source.count(), ctx.lake.read(ods_name).count()
         partitions = len(ctx.lake.partitions(ods_name))
         elapsed = int((time.monotonic() - began) * 1000)
         ctx.record(
