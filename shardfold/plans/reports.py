@@ -394,16 +394,25 @@ def validate_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_reconcile(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Per manifest table: source rows, staged rows, distinct keys and ODS rows, and whether they agree."""
+    """Per manifest table: source rows, staged rows, distinct keys and ODS rows, and whether they agree.
+
+    Three jobs per table: the sources counted together in one labelled union, staged rows and
+    distinct keys from one aggregation on the key (NULL parts equal), and the ODS count.
+    """
     src = folder(spark, root)
     pairs = pairs_of(src)
     rows = []
     for spec in specs_of(src):
         sides = staging_parts(src, pairs, spec, tagged=False, sliced=False)
-        source_rows = sum(df.count() for df in (sides.live, sides.archive) if df is not None)
+        frames = {k: v for k, v in (("live", sides.live), ("archive", sides.archive)) if v is not None}
+        source_rows = sum(r["rows"] for r in counts.labelled_counts(frames).collect())
         staging = build_staging(src, pairs, spec, tagged=True, sliced=False)
-        staged_rows = staging.count()
-        distinct_keys = staging.select(*spec.keys).distinct().count() if spec.keys else None
+        if spec.keys:
+            per_key = staging.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("n"))
+            totals = per_key.agg(F.sum("n").alias("staged"), F.count(F.lit(1)).alias("keys")).first()
+            staged_rows, distinct_keys = int(totals["staged"] or 0), int(totals["keys"])
+        else:
+            staged_rows, distinct_keys = staging.count(), None
         ods_rows = to_ods(staging, spec, run_ts).count()
         expected = distinct_keys if spec.keys else staged_rows
         rows.append((spec.name, source_rows, staged_rows, distinct_keys, ods_rows,
