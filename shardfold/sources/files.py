@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +13,28 @@ class ParquetFolder:
     """Tables stored as ``<root>/<name>.parquet``.
 
     Live data of logical table ``T`` is ``T<live_suffix>`` and its archive rows, from all archive
-    schemas with the schema name in a column, are ``T<archive_suffix>``.
+    schemas with the schema name in a column, are ``T<archive_suffix>``. A table is resolved
+    (files listed, schema read from the footers) once per folder object; later reads reuse the
+    resolved plan, so planning many jobs over one table does not list it again.
     """
 
     spark: SparkSession
     root: str
     live_suffix: str = "_live"
     archive_suffix: str = "_arch"
+    _resolved: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._resolved:
+            self._resolved[name] = self.spark.read.parquet(self.path(name))
+        return self._resolved[name]
 
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.table(name)
         except AnalysisException:
             return False
         return True
