@@ -323,10 +323,10 @@ def audit_counts(ctx: Consolidation, layer: str, start, end, checked_at: dt.date
             for r in existing.where(F.col("checked_at") == time_lit(checked_at)).select("table_name").distinct().collect()
         }
     staging_layer = layer == "staging"
-    rows = []
-    for spec in ctx.specs:
+
+    def audit(spec: TableSpec) -> tuple | None:
         if spec.name in logged:
-            continue
+            return None
         name = ctx.staging_name(spec.name) if staging_layer else ctx.ods_name(spec.name)
         target = ctx.lake.read(name)
         target_count = _count(target, _layer_condition(target, spec, start, end, partitioned=not staging_layer))
@@ -335,17 +335,17 @@ def audit_counts(ctx: Consolidation, layer: str, start, end, checked_at: dt.date
             sources = build_staging(ctx.sources, ctx.pairs, spec, tagged=False, sliced=False)
             source_count = _count(sources, _layer_condition(sources, spec, start, end, partitioned=False))
         bounded = spec.version_col is not None
-        rows.append(
-            (
-                spec.name,
-                layer,
-                _as_datetime(start) if bounded else None,
-                _as_datetime(end) if bounded else None,
-                source_count,
-                target_count,
-                checked_at,
-            )
+        return (
+            spec.name,
+            layer,
+            _as_datetime(start) if bounded else None,
+            _as_datetime(end) if bounded else None,
+            source_count,
+            target_count,
+            checked_at,
         )
+
+    rows = [r for r in for_each_table(ctx, audit) if r is not None]
     appended = ctx.spark.createDataFrame(rows, AUDIT_SCHEMA)
     if rows:
         ctx.lake.append(log, appended)
@@ -367,12 +367,14 @@ def nightly_consolidation(ctx: Consolidation, audit_start, audit_end) -> DataFra
     audit_counts(ctx, "ods", audit_start, audit_end)
     audit = ctx.lake.read("audit_ods").where(F.col("checked_at") == time_lit(ctx.run_ts))
     audit_by_table = {r["table_name"]: r["target_count"] for r in audit.collect()}
-    out = []
-    for spec in ctx.specs:
+
+    def summary(spec: TableSpec) -> tuple:
         staged = ctx.lake.read(ctx.staging_name(spec.name)).count()
         ods = ctx.lake.read(ctx.ods_name(spec.name)).count()
         partitions = len(ctx.lake.partitions(ctx.ods_name(spec.name)))
-        out.append((spec.name, staged, ods, partitions, audit_by_table.get(spec.name)))
+        return (spec.name, staged, ods, partitions, audit_by_table.get(spec.name))
+
+    out = for_each_table(ctx, summary)
     return ctx.spark.createDataFrame(out, NIGHTLY_SCHEMA)
 
 
