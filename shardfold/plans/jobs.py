@@ -289,7 +289,8 @@ def cleanse_tables(
     return ctx.spark.createDataFrame(for_each_table(ctx, cleanse), CLEANSE_SCHEMA)
 
 
-def _layer_condition(df: DataFrame, spec: TableSpec, start, end, partitioned: bool):
+def layer_condition(df: DataFrame, spec: TableSpec, start, end, partitioned: bool):
+    """The audit predicate for one layer; None (count everything) without a version column."""
     if not spec.version_col:
         return None
     condition = range_condition(df, spec.version_col, start, end)
@@ -329,11 +330,11 @@ def audit_counts(ctx: Consolidation, layer: str, start, end, checked_at: dt.date
             return None
         name = ctx.staging_name(spec.name) if staging_layer else ctx.ods_name(spec.name)
         target = ctx.lake.read(name)
-        target_count = _count(target, _layer_condition(target, spec, start, end, partitioned=not staging_layer))
+        target_count = _count(target, layer_condition(target, spec, start, end, partitioned=not staging_layer))
         source_count = None
         if staging_layer:
             sources = build_staging(ctx.sources, ctx.pairs, spec, tagged=False, sliced=False)
-            source_count = _count(sources, _layer_condition(sources, spec, start, end, partitioned=False))
+            source_count = _count(sources, layer_condition(sources, spec, start, end, partitioned=False))
         bounded = spec.version_col is not None
         return (
             spec.name,
