@@ -9,7 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from shardfold.functions.temporal import month_partition
-from shardfold.operators import counts, dedup
+from shardfold.operators import counts
 from shardfold.plans import reports
 from shardfold.plans.jobs import layer_condition
 from shardfold.sources.files import ParquetFolder
