@@ -9,6 +9,7 @@ are keyword arguments with the defaults of the nightly run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from shardfold.operators.combine import (
 from shardfold.plans import manifest as manifest_checks
 from shardfold.plans.jobs import pending_tables as pending, to_ods
 from shardfold.plans.staging import build_staging, staging_parts
+from shardfold.session import scratch_path
 from shardfold.sources.catalog import register_table, since_counts, table_layout
 from shardfold.sources.files import ParquetFolder
 from shardfold.sources.registry import TableSpec, read_manifest, registry_pairs
@@ -426,9 +428,11 @@ def layer_reconcile(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS
 # -- catalog and SQL ----------------------------------------------------------------------------
 
 
-def table_scan(spark: SparkSession, root: str, table: str = "adj_dtl_arch", database: str = "shardfold_sources") -> DataFrame:
+def table_scan(spark: SparkSession, root: str, table: str = "adj_dtl_arch") -> DataFrame:
     """The ordered columns and types of a source registered as a catalog table; no rows are read."""
-    qualified = register_table(spark, database, table, folder(spark, root).path(table))
+    database = f"shardfold_sources_{uuid.uuid4().hex[:10]}"
+    location = scratch_path(spark, "sources-db")
+    qualified = register_table(spark, database, table, folder(spark, root).path(table), database_location=location)
     return table_layout(spark, qualified)
 
 

@@ -16,11 +16,14 @@ LAYOUT_SCHEMA = StructType(
 )
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet") -> str:
+def register_table(
+    spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet", database_location: str | None = None
+) -> str:
     """Register files at ``path`` as an external catalog table; no data is copied or read."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     qualified = f"`{database}`.`{name}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{path}'")
     return qualified
 
 
