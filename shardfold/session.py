@@ -51,3 +51,29 @@ def local_session(app_name: str = "shardfold", cores: int = 8, checkpoint_dir: s
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for a large cluster, sized from the input volume and the executor cores.
+
+    * Shuffle partitions: enough for about ``partition_bytes`` of input per reduce task, never
+      fewer than two waves of tasks; AQE then coalesces small ones and splits skewed ones.
+    * Scan splits of ``partition_bytes`` so every core gets work from large Parquet files.
+    * Broadcasts stay behind the planner's size check (64 MiB here); beyond it joins shuffle.
+    * Streaming state in RocksDB, off the executor heap, since per-key state grows with the keys.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.scheduler.mode": "FAIR",
+    }

@@ -123,3 +123,11 @@ def test_strict_int(spark):
         df = spark.createDataFrame([(bad,)], "f string")
         with pytest.raises(PySparkException):
             df.select(strict_int(F.col("f"), F.col("f"))).collect()
+
+
+def test_cluster_conf_sizes_shuffle_from_input():
+    from shardfold.session import cluster_conf
+
+    conf = cluster_conf(100 << 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert int(cluster_conf(1 << 20, 64)["spark.sql.shuffle.partitions"]) == 128
