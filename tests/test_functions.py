@@ -18,6 +18,7 @@ from shardfold.functions.temporal import (
     slice_table,
 )
 from shardfold.functions.text import java_split_spaces, java_trim, strict_int, word_report
+from shardfold.session import cluster_conf
 
 D = dt.datetime
 
@@ -107,12 +108,13 @@ def test_java_split(spark, line, tokens):
 
 
 def test_java_trim_and_report(spark):
-    df = spark.createDataFrame([("A\t", 1), ("\x00 b\x1f", 2), ("　c ", 3)], "word string, n bigint")
+    # Made-up words: control characters trim; U+3000 and U+00A0 are above U+0020 and stay.
+    df = spark.createDataFrame([("A\t", 1), ("\x00 b\x1f", 2), ("\u3000c\u00a0", 3)], "word string, n bigint")
     got = df.select(java_trim(F.col("word")), word_report(F.col("word"), F.col("n"))).collect()
     assert [tuple(r) for r in got] == [
         ("A", "A appear 1 times ."),
         ("b", "b appear 2 times ."),
-        ("　c ", "　c  appear 3 times ."),
+        ("\u3000c\u00a0", "\u3000c\u00a0 appear 3 times ."),
     ]
 
 
@@ -126,8 +128,6 @@ def test_strict_int(spark):
 
 
 def test_cluster_conf_sizes_shuffle_from_input():
-    from shardfold.session import cluster_conf
-
     conf = cluster_conf(100 << 40, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert int(cluster_conf(1 << 20, 64)["spark.sql.shuffle.partitions"]) == 128
