@@ -39,7 +39,7 @@ from shardfold.functions.temporal import (
     time_lit,
     to_datetime,
 )
-from shardfold.operators.combine import LIVE, ORIGIN_COL, tag_provenance
+from shardfold.operators.combine import LIVE, ORIGIN_COL, project_to_target, tag_provenance
 from shardfold.operators.counts import range_condition, skip_completed, skip_completed_today
 from shardfold.operators.dedup import keep_by_rule
 from shardfold.plans.manifest import require_valid
@@ -126,6 +126,7 @@ class Consolidation:
     pull_ledger: str = "pull_ledger"
     cleanse_ledger: str = "cleanse_ledger"
     keywords: tuple[str, ...] = field(default=())
+    target_layouts: dict[str, StructType] = field(default_factory=dict)
     parallelism: int = 1
     _ledger_lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
@@ -250,6 +251,18 @@ def to_ods(df: DataFrame, spec: TableSpec, run_ts: dt.datetime) -> DataFrame:
     return stamped.withColumn("partition_date", month)
 
 
+def target_layout(ctx: Consolidation, spec: TableSpec) -> StructType | None:
+    """The ODS layout new rows must take: a configured one, else the existing table's, else none.
+
+    An existing ODS table keeps its columns across rebuilds; staging columns it lacks are left
+    out, and a target column with no staging source fails the table before anything is written.
+    """
+    if spec.name in ctx.target_layouts:
+        return ctx.target_layouts[spec.name]
+    ods_name = ctx.ods_name(spec.name)
+    return ctx.lake.read(ods_name).schema if ctx.lake.exists(ods_name) else None
+
+
 def cleanse_tables(
     ctx: Consolidation,
     staging: Callable[[TableSpec], DataFrame] | None = None,
@@ -258,7 +271,8 @@ def cleanse_tables(
     """Load each staging table into its month-partitioned ODS table, logging finished tables.
 
     Tables with a cleanse-ledger row of the same name on the run date are skipped. Each ODS
-    table is replaced as a whole; months absent from the new rows vanish. ``staging`` supplies
+    table is replaced as a whole, in the layout of :func:`target_layout`; months absent from the
+    new rows vanish. ``staging`` supplies
     a table's staging rows (default: the staging table in the lake).
     """
     staging = staging or (lambda spec: ctx.lake.read(ctx.staging_name(spec.name)))
@@ -274,6 +288,9 @@ def cleanse_tables(
         ods_name = ctx.ods_name(spec.name)
         source = staging(spec)
         ods = to_ods(source, spec, ctx.run_ts)
+        layout = target_layout(ctx, spec)
+        if layout is not None:
+            ods = project_to_target(ods, layout, ctx.keywords)
         if not ctx.lake.recover(ods_name, ctx.run_key):
             ctx.lake.publish(ods_name, ods, partition_by=["partition_date"], run_key=ctx.run_key)
         # Counted from the inputs and the committed table rather than observed mid-plan: rows
