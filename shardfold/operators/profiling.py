@@ -268,3 +268,37 @@ def archive_only_keys(live: DataFrame, archive: DataFrame, keys: Sequence[str],
     return per_key.groupBy("arch_schema").agg(
         F.count(F.lit(1)).alias("keys"), F.sum("__rows").cast("bigint").alias("rows")
     )
+
+
+def version_diff(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ("ods_update_time",), partition_col: str = "partition_date"
+) -> DataFrame:
+    """Per key, how two versions of a one-row-per-key table differ; unchanged keys are left out.
+
+    ``change`` is ``added`` (only in the new version), ``removed`` (only in the old), ``moved``
+    (its row now sits in another partition) or ``changed`` (same partition, other values).
+    Columns in ``ignore`` (load stamps) do not count as changes. One null-safe full outer join
+    on the key; both sides already hold one row per key.
+    """
+    body = [c for c in new.columns if c not in (*keys, *ignore) and c in old.columns]
+    o = old.select(*[_q(k).alias(f"__o_{k}") for k in keys], F.struct(*[_q(c) for c in body]).alias("__ob"),
+                   _q(partition_col).alias("old_partition"))
+    n = new.select(*[_q(k) for k in keys], F.struct(*[_q(c) for c in body]).alias("__nb"), _q(partition_col).alias("new_partition"))
+    cond = None
+    for k in keys:
+        c = n[k].eqNullSafe(o[f"__o_{k}"])
+        cond = c if cond is None else cond & c
+    joined = n.join(o, cond, "full_outer")
+    in_new, in_old = F.col("__nb").isNotNull(), F.col("__ob").isNotNull()
+    change = (
+        F.when(~in_old, "added")
+        .when(~in_new, "removed")
+        .when(~F.col("old_partition").eqNullSafe(F.col("new_partition")), "moved")
+        .when(~F.col("__ob").eqNullSafe(F.col("__nb")), "changed")
+    )
+    return joined.select(
+        *[F.when(in_new, F.col(k)).otherwise(F.col(f"__o_{k}")).alias(k) for k in keys],
+        change.alias("change"),
+        "old_partition",
+        "new_partition",
+    ).where(F.col("change").isNotNull())

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shardfold.functions.temporal import month_partition
 from shardfold.operators import counts, dedup, ordering, text
+from shardfold.operators.profiling import version_diff
 from shardfold.operators.combine import (
     ARCHIVE,
     LIVE,
@@ -208,3 +209,22 @@ def test_competition_rank_matches_brute_force(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, n int")
     got = {r.id: r.rank for r in ordering.competition_rank(df, "n").collect()}
     assert got == {i: 1 + sum(1 for w in values if w > v) for i, v in enumerate(values)}
+
+
+def test_version_diff(spark):
+    schema = "k string, v int, ods_update_time string, partition_date string"
+    # Made-up versions: one key kept, one moved, one changed, one removed, one added, a NULL key kept.
+    old = spark.createDataFrame(
+        [("a", 1, "t1", "201701"), ("b", 1, "t1", "201701"), ("c", 1, "t1", "201701"), ("d", 1, "t1", "201701"), (None, 1, "t1", "201701")],
+        schema,
+    )
+    new = spark.createDataFrame(
+        [("a", 1, "t2", "201701"), ("b", 1, "t2", "201902"), ("c", 2, "t2", "201701"), ("e", 1, "t2", "201903"), (None, 1, "t2", "201701")],
+        schema,
+    )
+    got = sorted((tuple(r) for r in version_diff(old, new, ["k"]).collect()), key=repr)
+    assert got == sorted(
+        [("b", "moved", "201701", "201902"), ("c", "changed", "201701", "201701"), ("d", "removed", "201701", None),
+         ("e", "added", None, "201903")],
+        key=repr,
+    )
