@@ -91,11 +91,10 @@ def merge_into_ods(
     locations = {m: _partition_location(lake, current, m) for m in reused} if current else {}
 
     def attach(version: str) -> None:
-        for month, location in locations.items():
-            lake.spark.sql(
-                f"ALTER TABLE {lake.qualified(version)} ADD IF NOT EXISTS "
-                f"PARTITION ({PARTITION_COL} = '{month}') LOCATION '{location}'"
-            )
+        if not locations:
+            return
+        specs = " ".join(f"PARTITION ({PARTITION_COL} = '{m}') LOCATION '{loc}'" for m, loc in locations.items())
+        lake.spark.sql(f"ALTER TABLE {lake.qualified(version)} ADD IF NOT EXISTS {specs}")
 
     return lake.publish(name, rewritten, partition_by=[PARTITION_COL], run_key=run_key, before_swap=attach)
 
