@@ -7,7 +7,7 @@ map task instead of its whole group. NULL key parts group together, as in SQL gr
 
 Ties: after the version (NULL counted as ``default_version``) and the origin (live before
 archive), remaining ties go to the row whose other columns are greatest in column order with
-NULLs lowest. Any tied row would satisfy the contract of the operation; a fixed rule makes the
+NULLs lowest. Any tied row would be a valid answer; a fixed rule makes the
 output independent of input order and partitioning, and re-running it changes nothing.
 """
 
