@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shardfold.plans.upsert import merge_into_ods
+from shardfold.plans.upsert import incremental_pull, merge_into_ods
 from shardfold.sources.lake import Lake
 from shardfold.sources.registry import TableSpec
 
@@ -100,3 +100,40 @@ def test_merge_rewrites_only_touched_months(spark):
     reused = spark.sql(f"DESCRIBE TABLE EXTENDED {lake.qualified(second)} PARTITION (partition_date = '201501')").collect()
     location = next(r.data_type for r in reused if r.col_name == "Location")
     assert first.lower() in location.lower()
+
+
+def _made_up_ods(spark, lake):
+    # Made-up ODS rows of a one-key table, as an earlier load would have left them.
+    base = spark.createDataFrame(
+        [("a", D(2018, 12, 1), "1", "2019-07-01 03:00:00", "201812"), ("b", None, "0", "2019-07-01 03:00:00", "201701")],
+        "k string, edittm timestamp_ntz, spark_isonline string, ods_update_time string, partition_date string",
+    )
+    lake.publish("ods", base, partition_by=["partition_date"], run_key="r1")
+    return base
+
+
+def test_failed_merge_keeps_the_old_ods(spark):
+    lake = Lake.scratch(spark, "t_merge_fail")
+    base = _made_up_ods(spark, lake)
+    # A made-up increment whose read fails partway, standing in for a crashed merge.
+    broken = spark.createDataFrame([("a", D(2019, 2, 1), "1"), ("c", D(2019, 3, 1), "1")], "k string, edittm timestamp_ntz, spark_isonline string")
+    broken = broken.where(F.when(F.col("k") == "c", F.raise_error(F.lit("merge failed partway"))).otherwise(F.lit(True)))
+    spec = TableSpec(name="t", keys=("k",), version_col="edittm")
+    with pytest.raises(Exception, match="merge failed partway"):
+        merge_into_ods(lake, "ods", broken, spec, D(2019, 7, 2, 3), run_key="r2")
+    assert sorted(map(tuple, lake.read("ods").collect()), key=repr) == sorted(map(tuple, base.collect()), key=repr)
+
+
+def test_incremental_pull_advances_the_watermark(spark):
+    lake = Lake.scratch(spark, "t_incremental")
+    _made_up_ods(spark, lake)
+    live = spark.createDataFrame(
+        [("a", D(2018, 12, 1)), ("a", D(2019, 1, 5)), ("c", D(2019, 1, 1)), ("d", None)], "k string, edittm timestamp_ntz"
+    )
+    spec = TableSpec(name="t", keys=("k",), version_col="edittm")
+    first = incremental_pull(lake, "ods", live, spec, D(2019, 7, 2, 3), "2019-01-01 00:00:00")
+    assert first == D(2019, 1, 5)
+    got = sorted((r.k, r.edittm) for r in lake.read("ods").collect())
+    assert got == [("a", D(2019, 1, 5)), ("b", None)]
+    assert incremental_pull(lake, "ods", live, spec, D(2019, 7, 3, 3), "2019-01-01 00:00:00") is None
+    assert lake.read("watermarks").count() == 1
