@@ -19,6 +19,7 @@ from shardfold.functions.temporal import (
 )
 from shardfold.functions.text import java_split_spaces, java_trim, strict_int, word_report
 from shardfold.session import cluster_conf
+from shardfold.sources.files import ParquetFolder
 
 D = dt.datetime
 
@@ -131,3 +132,23 @@ def test_cluster_conf_sizes_shuffle_from_input():
     conf = cluster_conf(100 << 40, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert int(cluster_conf(1 << 20, 64)["spark.sql.shuffle.partitions"]) == 128
+
+
+def _as_spark_sql(predicate: str) -> str:
+    return predicate.replace("{ts '", "TIMESTAMP_NTZ '").replace("'}", "'")
+
+
+@pytest.mark.parametrize(
+    "lower, upper", [("2017-01-01", "2019-06-30"), ("2016-01-31", "2016-05-02"), ("2019-03-01", "2019-01-01"), ("2015-02-28", "2017-12-31")]
+)
+def test_jdbc_slice_predicates_agree_with_slice_labels(spark, sf001, lower, upper):
+    df = ParquetFolder(spark, sf001).table("adj_dtl_live").select("edittm")
+    labels = {
+        r.s: r.n
+        for r in df.groupBy(month_slice(F.col("edittm"), lower, upper).alias("s")).count().withColumnRenamed("count", "n").collect()
+    }
+    predicates = slice_predicates("`edittm`", lower, upper, include_remainder=True)
+    by_predicate = [df.where(_as_spark_sql(p)).count() for p in predicates]
+    assert by_predicate[:-1] == [labels.get(i, 0) for i in range(len(predicates) - 1)]
+    assert by_predicate[-1] == labels.get(None, 0)
+    assert sum(by_predicate) == df.count()
