@@ -60,6 +60,7 @@ def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256
       fewer than two waves of tasks; AQE then coalesces small ones and splits skewed ones.
     * Scan splits of ``partition_bytes`` so every core gets work from large Parquet files.
     * Broadcasts stay behind the planner's size check (64 MiB here); beyond it joins shuffle.
+    * Counts, minima and maxima answered from Parquet footers where a plan allows it.
     * Streaming state in RocksDB, off the executor heap, since per-key state grows with the keys.
     """
     shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
@@ -72,6 +73,7 @@ def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.parquet.aggregatePushdown": "true",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

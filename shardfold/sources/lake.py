@@ -36,9 +36,10 @@ def _ident(name: str) -> str:
 
 
 def _key(run_key: str | None) -> str:
+    """The run key as it appears in version names; the catalog stores names in lower case."""
     if run_key is None:
         return "adhoc"
-    return re.sub(r"[^A-Za-z0-9]", "", str(run_key)) or "adhoc"
+    return re.sub(r"[^A-Za-z0-9]", "", str(run_key)).lower() or "adhoc"
 
 
 class Lake:
@@ -92,9 +93,9 @@ class Lake:
 
     def versions(self, name: str, run_key: str | None = None) -> list[str]:
         """Committed version tables of ``name`` (for one run when ``run_key`` is given), oldest first."""
-        prefix = f"{_ident(name)}__v{_key(run_key)}_" if run_key is not None else f"{_ident(name)}__v"
+        prefix = (f"{_ident(name)}__v{_key(run_key)}_" if run_key is not None else f"{_ident(name)}__v").lower()
         tables = self.spark.catalog.listTables(self.database)
-        return sorted(t.name for t in tables if t.name.startswith(prefix.lower()) or t.name.startswith(prefix))
+        return sorted(t.name for t in tables if t.name.startswith(prefix))
 
     def partitions(self, name: str) -> list[str]:
         """Partition values of the current version (metadata only)."""
@@ -146,7 +147,7 @@ class Lake:
         instead of writing one file per task per month. ``before_swap`` may finish the new
         version (for example attach partitions) before readers can see it.
         """
-        version = f"{_ident(name)}__v{_key(run_key)}_{uuid.uuid4().hex[:8]}"
+        version = f"{_ident(name)}__v{_key(run_key)}_{uuid.uuid4().hex[:8]}".lower()
         out = df
         if partition_by and rebalance:
             out = out.hint("rebalance", *partition_by)
