@@ -69,6 +69,8 @@ def merge_into_ods(
     if not spec.keys or not spec.version_col:
         raise ValueError("a merge needs key columns and a version column")
     current = lake.current_version(name)
+    if current is None:
+        raise ValueError(f"{name} has never been published; cleanse it once before merging into it")
     existing = lake.read(name)
     incoming = to_ods(new_rows, spec, run_ts)
     touched = incoming.select(*spec.keys).distinct()
@@ -88,7 +90,7 @@ def merge_into_ods(
     rewritten = untouched_in_affected.unionByName(winners.select(*existing.columns))
     old_months = set(lake.partitions(name))
     reused = sorted(old_months - affected)
-    locations = {m: _partition_location(lake, current, m) for m in reused} if current else {}
+    locations = {m: _partition_location(lake, current, m) for m in reused}
 
     def attach(version: str) -> None:
         if not locations:
