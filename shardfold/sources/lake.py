@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shardfold.session import scratch_path
 
@@ -105,6 +106,26 @@ class Lake:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(version)}").collect()
         return [r[0].split("=", 1)[1] for r in rows]
 
+    def file_profile(self, name: str, partition_col: str = "partition_date") -> DataFrame:
+        """Files, bytes and rows per partition of the current version, from the files themselves.
+
+        Uses the file source's hidden ``_metadata`` columns, so no data column is read; one
+        aggregation per file, then one per partition.
+        """
+        version = self.current_version(name)
+        if version is None:
+            raise ValueError(f"{name} has never been published")
+        table = self.spark.table(self.qualified(version))
+        per_file = table.groupBy(
+            F.col(partition_col), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")
+        ).agg(F.count(F.lit(1)).alias("rows"))
+        return per_file.groupBy(partition_col).agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("bytes").cast("bigint").alias("bytes"),
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.max("rows").cast("bigint").alias("max_file_rows"),
+        )
+
     # -- writing --------------------------------------------------------------------------------
 
     def _swap(self, name: str, version: str) -> None:
