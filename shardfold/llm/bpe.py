@@ -2,7 +2,7 @@
 
 White space never reaches a token, so a text is its words' tokens in a row, and a worker encodes
 each word it meets once. A run without white space can be as long as a document. Such a run is cut
-into leaves that are encoded side by side; a tree of joins then puts halves together by
+into leaves that are encoded as one batch; a tree of joins then puts halves together by
 re-encoding a window around each join, which grows until its tokens agree with those on both sides.
 """
 
@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import unicodedata
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -25,10 +27,11 @@ from tokenizers import Tokenizer
 LEAF, WINDOW = 256, 32
 #: Tokens that a window and its side must have in common, at the same places.
 AGREE = 4
-#: Entries that a worker remembers of words and of the pieces that words are made of.
-WORDS, PIECES = 400_000, 250_000
+#: Entries in each half of what a worker remembers of words, and of the pieces that words are made of.
+WORDS, PIECES = 200_000, 125_000
 
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+_ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -72,6 +75,29 @@ def encode_run(text: str, encode, leaf: int = LEAF, window: int = WINDOW) -> lis
     return parts[0][2] if parts else []
 
 
+class Remembered(dict):
+    """A bounded memory: once ``most`` entries are new, those not used since the last time are forgotten."""
+
+    def __init__(self, most: int):
+        super().__init__()
+        self.most, self.older = most, {}
+
+    def age(self) -> None:
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+
+    def recall(self, keys) -> list:
+        """Bring back what is still known of ``keys``, and return the others."""
+        unknown = []
+        for key in keys:
+            if (value := self.older.get(key)) is None:
+                unknown.append(key)
+            else:
+                self[key] = value
+        return unknown
+
+
 class WordEncoder:
     """Encodes texts word by word with the tokenizer described by ``definition`` (its JSON)."""
 
@@ -85,9 +111,8 @@ class WordEncoder:
         self.piece = Tokenizer.from_str(json.dumps(plain))
         self.tokens = [b""] * self.whole.get_vocab_size()
         for token, i in self.whole.get_vocab().items():
-            self.tokens[i] = token.encode()
-        self.words: dict[bytes, tuple[bytes, bytes]] = {}
-        self.pieces: dict[str, list[int]] = {}
+            self.tokens[i] = token.encode() + b" "
+        self.words, self.pieces = Remembered(WORDS), Remembered(PIECES)
 
     def _spans(self, texts: list[str]) -> list[list[tuple[int, int, int]]]:
         found = self.whole.encode_batch(texts, add_special_tokens=False)
@@ -95,39 +120,45 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode words not met yet. Only plain Latin ones take the short way over their pieces."""
-        short, pieces = [], {}
+        short, pieces = [], set()
         for word in words:
             text = word.decode()
             if len(text) > LEAF:
-                self._keep(word, [t for t, _, _ in encode_run(text, self._spans)])
-            elif max(text) >= "ɐ" or "<|" in text:
-                self._keep(word, self.whole.encode(text, add_special_tokens=False).ids)
+                self.words[word] = self._packed([t for t, _, _ in encode_run(text, self._spans)])
+                continue
+            if text.isascii() and "<|" not in text:
+                found = _ASCII_PIECE.findall(text.lower())
+            elif max(text) < "ɐ" and "<|" not in text:
+                found = _PIECE.findall(unicodedata.normalize("NFC", text).lower())
             else:
-                found = _PIECE.findall((text if text.isascii() else unicodedata.normalize("NFC", text)).lower())
-                short.append((word, found))
-                pieces.update(dict.fromkeys(p for p in found if p not in self.pieces))
-        new = list(pieces)
+                self.words[word] = self._packed(self.whole.encode(text, add_special_tokens=False).ids)
+                continue
+            short.append((word, found))
+            pieces.update(found)
+        new = self.pieces.recall([p for p in pieces if p not in self.pieces])
         for piece, encoded in zip(new, self.piece.encode_batch_fast(new, add_special_tokens=False)):
-            self.pieces[piece] = encoded.ids
+            self.pieces[piece] = self._packed(encoded.ids)
         for word, found in short:
-            self._keep(word, [t for p in found for t in self.pieces[p]])
+            if len(found) == 1:
+                self.words[word] = self.pieces[found[0]]
+            else:
+                parts = [self.pieces[p] for p in found]
+                self.words[word] = b"".join([p[0] for p in parts]), b"".join([p[1] for p in parts])
 
-    def _keep(self, word: bytes, ids: list[int]) -> None:
-        self.words[word] = np.array(ids, np.int32).tobytes(), b"".join([self.tokens[t] + b" " for t in ids])
+    def _packed(self, ids: list[int]) -> tuple[bytes, bytes]:
+        return array("i", ids).tobytes(), b"".join([self.tokens[t] for t in ids])
 
     def encode(self, texts: list[bytes]) -> tuple[list[bytes], list[bytes]]:
         """Per text its ids as packed 32-bit numbers, and its tokens with a space between."""
         ids, decoded = [], []
         for text in texts:
+            self.words.age()
+            self.pieces.age()
             words = text.split()
-            if missing := set(words).difference(self.words):
-                if len(self.words) > WORDS:
-                    self.words.clear()
-                    missing = set(words)
-                if len(self.pieces) > PIECES:
-                    self.pieces.clear()
-                self._learn(list(missing))
-            known = [self.words[w] for w in words]
+            known = list(map(self.words.get, words))
+            if None in known:
+                self._learn(self.words.recall({w for w, k in zip(words, known) if k is None}))
+                known = [k or self.words[w] for w, k in zip(words, known)]
             ids.append(b"".join([k[0] for k in known]))
             decoded.append(b"".join([k[1] for k in known])[:-1])
         return ids, decoded
@@ -137,6 +168,7 @@ def _encoder(definition: str) -> WordEncoder:
     """This worker's encoder for a tokenizer, with what it has learnt so far."""
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core already has a task
         _encoders[key] = WordEncoder(definition)
     return _encoders[key]
 
