@@ -5,8 +5,8 @@ puts an entry into the node of one of its minwise shingles. A node of more than
 branches: its own path decides which minwise shingle sends an entry further down. So unrelated
 documents part quickly, while similar ones stay together in most trees.
 
-Inside the nodes no pair is compared twice for nothing. First each entry is compared with its
-node's smallest; the links found join entries to groups. Then every entry outside its node's main
+Inside the nodes few pairs need comparing. First each entry is compared with its node's hub, the
+one most like all others there; the links found join entries to groups. Then every entry outside its node's main
 group is compared with the entries of other groups there. A sketch of 64 bits turns down pairs that
 are far apart, and the full shingle sets decide all others.
 """
@@ -25,8 +25,9 @@ from shardfold.session import checkpoint_root
 TREES, DEPTH, SMALL = 12, 7, 16
 #: Minwise shingles of an entry.
 MINS = 64
-#: Bits in which the sketches of two linked entries may differ; about 5 of 64 do at the least similarity.
-FAR = 24
+#: Bits in which the sketches of two linked entries may differ; about 5 of 64 do at the least similarity,
+#: and more only by chance, which has more room in small sets.
+FAR, FAR_SMALL, SMALL_SET = 16, 24, 100
 
 _SET = (
     StructType().add("n", LongType()).add("d1", LongType()).add("d2", LongType())
@@ -68,6 +69,15 @@ def shingle_set(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*map(pa.array, columns[:4]), mins], _SET.names)
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def distinct_shingles(texts: pa.Array) -> pa.Array:
+    """The hashes of each text's set of shingles."""
+    parts = [distinct_by_text(hashes, ends) for _, hashes, ends in shingle_hashes(texts)]
+    sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(ends) for _, ends in parts)])
+    values = np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in parts)]).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), pa.array(values))
+
+
 def similar(least: int = 85) -> Column:
     """A function of two text columns: whether their shingle sets share ``least`` percent of their union."""
 
@@ -124,7 +134,7 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def _nodes(entries: DataFrame) -> DataFrame:
-    """(node, entry) for the nodes in which the trees end, those with a single entry left out."""
+    """(node, entry, size) for the nodes in which the trees end, those with a single entry left out."""
     ended = None
     first = F.posexplode(F.slice("mins", 1, TREES)).alias("tree", "shingle")
     rows = entries.select("entry", first).select("entry", F.xxhash64("tree", "shingle").alias("node"))
@@ -132,7 +142,7 @@ def _nodes(entries: DataFrame) -> DataFrame:
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         sized = rows.join(sizes, "node").checkpoint()
         small = sized if level == DEPTH - 1 else sized.where(F.col("size") <= SMALL)
-        small = small.select("node", "entry")
+        small = small.select("node", "entry", "size")
         ended = small if ended is None else ended.unionByName(small)
         large = sized.where(F.col("size") > SMALL)
         if large.isEmpty():
@@ -142,11 +152,31 @@ def _nodes(entries: DataFrame) -> DataFrame:
     return ended
 
 
+def _hubs(nodes: DataFrame, entries: DataFrame) -> DataFrame:
+    """(node, a): the smallest entry of a small node, and in a large one the entry closest to the common sketch.
+
+    Each bit of the common sketch is what most entries have. Edited copies of a text differ from each
+    other more than from that text, whose sketch is the common one.
+    """
+    small = nodes.where(F.col("size") <= SMALL).groupBy("node").agg(F.min("entry").alias("a"))
+    large = nodes.where(F.col("size") > SMALL).join(entries.select("entry", "bits"), "entry")
+    votes = [F.sum(F.getbit("bits", F.lit(i)).cast("int") * 2 - 1).alias(f"v{i}") for i in range(MINS)]
+    common = F.lit(0).cast("bigint")
+    for i in range(MINS):
+        bit = (1 << i) - (1 << 64 if i == 63 else 0)
+        common = common.bitwiseOR(F.when(F.col(f"v{i}") > 0, F.lit(bit).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
+    sketches = large.groupBy("node").agg(*votes).select("node", common.alias("common"))
+    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("common"))).alias("apart")
+    closest = large.join(sketches, "node").select("node", "entry", apart).groupBy("node")
+    return small.unionByName(closest.agg(F.min_by("entry", F.struct("apart", "entry")).alias("a")))
+
+
 def _links(pairs: DataFrame, entries: DataFrame, texts: DataFrame, least: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are similar enough."""
     about = entries.select("entry", "n", "bits")
     a, b = (about.toDF(x, f"n_{x}", f"bits_{x}") for x in "ab")
-    close = (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= FAR) & (
+    far = F.when(F.least("n_a", "n_b") < SMALL_SET, FAR_SMALL).otherwise(FAR)
+    close = (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= far) & (
         100 * F.least("n_a", "n_b") >= least * F.greatest("n_a", "n_b")
     )
     near = pairs.distinct().join(a, "a").join(b, "b").where(close).select("a", "b").checkpoint()
@@ -156,6 +186,34 @@ def _links(pairs: DataFrame, entries: DataFrame, texts: DataFrame, least: int) -
     return held.where(similar(least)("text_a", "text_b")).select("a", "b").checkpoint()
 
 
+def _rare_pairs(members: DataFrame, entries: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """Pairs (a, b) of different groups among ``members`` (entry, component, outside) that may be similar enough.
+
+    Large nodes hold many versions of one text. With each set's shingles in order of rarity, two sets
+    similar enough must share one so early that enough others can follow it; versions that are too
+    far apart begin with shingles of their own. No similar pair is lost, and ``a`` is always an
+    entry outside its node's main group.
+    """
+    held = texts.join(members, "entry").dropDuplicates(["entry"])
+    shingles = held.select("entry", F.explode(distinct_shingles("text")).alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"))
+    ranked = shingles.join(counts.where("sets > 1"), "shingle").groupBy("entry").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared")
+    )
+    sized = ranked.join(entries.select("entry", "n"), "entry").join(members, "entry")
+    own = F.col("n") - F.size("shared")  # shingles no other set has come first
+    early = F.floor((100 - least) * F.col("n") / 100) + 1 - own
+    placed = sized.where(early > 0).select(
+        "entry", "component", "outside", "n", own.alias("own"), F.posexplode(F.slice("shared", F.lit(1), early.cast("int"))).alias("at", "s")
+    ).select("entry", "component", "outside", "n", (F.col("own") + F.col("at")).alias("before"), F.col("s.shingle").alias("shingle"))
+    placed = placed.checkpoint()
+    a, b = (placed.toDF(*(f"{name}_{x}" for name in placed.columns[:-1]), "shingle") for x in "ab")
+    room = F.least(F.col("n_a") - F.col("before_a"), F.col("n_b") - F.col("before_b"))
+    enough = (100 + least) * room >= least * (F.col("n_a") + F.col("n_b"))
+    found = a.where("outside_a").join(b, "shingle").where((F.col("component_a") != F.col("component_b")) & enough)
+    return found.select(F.col("entry_a").alias("a"), F.col("entry_b").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, least: int = 85) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``n_shingles`` and ``component_id``.
 
@@ -172,16 +230,21 @@ def near_duplicate_groups(docs: DataFrame, least: int = 85) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("entry"), "text").where("entry is not null")
     nodes = _nodes(entries).checkpoint()
 
-    hubs = nodes.groupBy("node").agg(F.min("entry").alias("a"))
-    links = _links(nodes.join(hubs, "node").select("a", F.col("entry").alias("b")).where("a <> b"), entries, texts, least)
+    links = _links(nodes.join(_hubs(nodes, entries), "node").select("a", F.col("entry").alias("b")).where("a <> b"), entries, texts, least)
     grouped = nodes.join(connected(links).withColumnRenamed("id", "entry"), "entry", "left")
-    grouped = grouped.select("node", "entry", F.coalesce("component", "entry").alias("component")).checkpoint()
-    sizes = grouped.groupBy("node", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = sizes.groupBy("node").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("size").alias("groups"))
-    outside = grouped.join(main.where("groups > 1"), "node").where("component <> main")
-    outside = outside.select("node", F.col("entry").alias("a"), F.col("component").alias("group_a"))
-    across = outside.join(grouped, "node").where("group_a <> component")
-    pairs = across.select(F.least("a", "entry").alias("a"), F.greatest("a", "entry").alias("b"))
+    grouped = grouped.select("node", "entry", "size", F.coalesce("component", "entry").alias("component")).checkpoint()
+    sizes = grouped.groupBy("node", "component").agg(F.count(F.lit(1)).alias("members"))
+    main = sizes.groupBy("node").agg(
+        F.max_by("component", F.struct("members", "component")).alias("main"), F.count("members").alias("groups")
+    )
+    mixed_nodes = grouped.join(main.where("groups > 1"), "node").checkpoint()
+    few = mixed_nodes.where(F.col("size") <= SMALL)
+    outside = few.where("component <> main").select("node", F.col("entry").alias("a"), F.col("component").alias("group_a"))
+    across = outside.join(few, "node").where("group_a <> component").select("a", F.col("entry").alias("b"))
+    many = mixed_nodes.where(F.col("size") > SMALL).groupBy("entry").agg(
+        F.first("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside")
+    )
+    pairs = across.unionByName(_rare_pairs(many, entries, texts, least)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     links = links.unionByName(_links(pairs, entries, texts, least))
 
     named = entries.select(*own, "entry").join(connected(links).withColumnRenamed("id", "entry"), "entry", "left")
