@@ -81,7 +81,10 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if not parts:
             continue
         text, anchor, content, low, high = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((low, texts_hash[text], ids[text], content))
+        order = np.argsort(content)
+        same = content[order[1:]] == content[order[:-1]]
+        order = order[np.append(same, False) | np.insert(same, 0, False)]
+        order = order[np.lexsort((low[order], texts_hash[text[order]], ids[text[order]], content[order]))]
         again = np.zeros(len(text), bool)
         again[order[1:]] = content[order[1:]] == content[order[:-1]]
         spread = np.where(again, mixed(content + low.astype(np.uint64) + ids[text].astype(np.uint64)), anchor)
@@ -90,6 +93,15 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], [f.split()[0] for f in _STRETCH.split(", ")])
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """Per place the eight bytes from there as one number, zeros after the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
+    key = np.zeros(len(data), np.uint64)
+    for i in range(8):
+        key = (key << np.uint64(8)) | padded[i : i + len(data)]
+    return key
+
+
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """Places of ``data`` in the order of the bytes from there to the end.
 
@@ -97,11 +109,8 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     of the place as many bytes on, which doubles the bytes compared each time.
     """
     n = len(data)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
-    key = np.zeros(n, np.uint64)
-    for i in range(8):
-        key = (key << np.uint64(8)) | padded[i : i + n]
-    order = np.argsort(key, kind="stable")
+    key = _eights(data)
+    order = np.argsort(key)
     new = np.ones(n, bool)
     new[1:] = key[order[1:]] != key[order[:-1]]
     rank = np.zeros(n + 1, np.int64)
@@ -113,11 +122,11 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         if not len(open_):
             break
         places = order[open_]
-        own, next_ = rank[places], rank[np.minimum(places + known, n)]
-        by = np.lexsort((next_, own))
-        places, own, next_ = places[by], own[by], next_[by]
+        both = rank[places] * (n + 1) + rank[np.minimum(places + known, n)]
+        by = np.argsort(both)
+        places, both = places[by], both[by]
         order[open_] = places
-        new[open_[1:]] = (own[1:] != own[:-1]) | (next_[1:] != next_[:-1])
+        new[open_[1:]] = both[1:] != both[:-1]
         rank[places] = np.maximum.accumulate(np.where(new[open_], open_, 0)) + 1
         known *= 2
     return order
@@ -136,13 +145,14 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     same = (before > 0) & (np.arange(n) > 0)
     same[same] = data[np.flatnonzero(same) - 1] == data[before[same] - 1]
     common = np.zeros(n, np.int64)
+    eights = np.append(_eights(data), np.zeros(1, np.uint64))
     left = np.flatnonzero(~same & (before >= 0))
-    step = 0
     while len(left):
-        left = left[np.maximum(left, before[left]) + step < n]
-        left = left[data[left + step] == data[before[left] + step]]
-        common[left] += 1
-        step += 1
+        differ = eights[np.minimum(left + common[left], n)] ^ eights[np.minimum(before[left] + common[left], n)]
+        for i in range(8):
+            common[left] += differ < np.uint64(1 << (56 - 8 * i))
+        left = left[(differ == 0) & (np.maximum(left, before[left]) + common[left] < n)]
+    common = np.minimum(common, n - np.maximum(np.arange(n), before))
     last = np.maximum.accumulate(np.where(same, 0, np.arange(n)))
     return np.maximum(common[last] - (np.arange(n) - last), 0)[order]
 
