@@ -86,7 +86,10 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         order = order[np.append(same, False) | np.insert(same, 0, False)]
         order = order[np.lexsort((low[order], texts_hash[text[order]], ids[text[order]], content[order]))]
         again = np.zeros(len(text), bool)
-        again[order[1:]] = content[order[1:]] == content[order[:-1]]
+        begins = np.append(True, content[order[1:]] != content[order[:-1]])[: len(order)]
+        first = order[np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))]
+        own, other = ((ids[text[x]], texts_hash[text[x]], low[x]) for x in (order, first))
+        again[order] = np.any([a != b for a, b in zip(own, other)], axis=0)
         spread = np.where(again, mixed(content + low.astype(np.uint64) + ids[text].astype(np.uint64)), anchor)
         columns = ids[text], texts_hash[text], spread.view(np.int64), content.view(np.int64)
         columns += low.astype(np.int32), high.astype(np.int32), again
@@ -252,16 +255,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     found = texts.select("id", "text_hash", "text").mapInArrow(_stretch_rows, _STRETCH)
-    group = Window.partitionBy("anchor")
-    in_order = group.orderBy("content", "id", "text_hash", "low")
-    seen = found.withColumn("before", F.lag("content").over(in_order)).withColumn("most", F.max("content").over(group))
-    other_row = ~F.col("content").eqNullSafe(F.col("before"))
-    partly = other_row & (F.col("before").isNotNull() | (F.col("most") != F.col("content")))
-    marks = seen.select("id", "text_hash", "low", "high", "anchor", (F.col("again") | ~other_row).alias("whole"), partly.alias("partly"))
-    marks = marks.where("whole or partly").checkpoint()
+    in_order = Window.partitionBy("anchor", "content").orderBy("id", "text_hash", "low")
+    surroundings = Window.partitionBy("anchor")
+    seen = found.withColumn("whole", F.col("again") | (F.rank().over(in_order) > 1)).withColumn(
+        "partly", F.min("content").over(surroundings) != F.max("content").over(surroundings)
+    )
+    marks = seen.where("whole or partly").select("id", "text_hash", "low", "high", "anchor", "whole").checkpoint()
 
     key = ["id", "text_hash"]
-    open_ = marks.where("not whole").groupBy(*key).agg(F.collect_list(F.struct("low", "high", "anchor")).alias("s"))
+    open_ = marks.where("not whole").groupBy(*key).agg(F.collect_set(F.struct("low", "high", "anchor")).alias("s"))
     cut = texts.join(open_, key).dropDuplicates(key).select(*key, "text", F.inline("s"))
     strings = cut.select(*key, "low", _part("text", "low", "high").alias("content"), "anchor")
     dealt = strings.repartition("anchor").sortWithinPartitions("id", "text_hash", "low").drop("anchor")
