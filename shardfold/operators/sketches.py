@@ -23,10 +23,13 @@ from shardfold.functions.text import java_split_spaces
 def approx_distinct_keys(df: DataFrame, keys: Sequence[str], rsd: float = 0.01) -> DataFrame:
     """One row: ``est_keys``, the estimated number of distinct key tuples (NULL parts equal).
 
-    The tuple is a struct, which is never NULL itself, so keys with NULL parts are counted and
-    hash alike. The standard error is ``rsd``.
+    The sketch takes one 64-bit hash per tuple. Hashing skips NULLs, so which parts are NULL is hashed
+    too. The standard error is at most ``rsd``.
     """
-    return df.agg(F.approx_count_distinct(F.struct(*[F.col(f"`{k}`") for k in keys]), rsd).cast("double").alias("est_keys"))
+    parts = [F.col(f"`{k}`") for k in keys]
+    key = F.xxhash64(*parts, *[part.isNull() for part in parts])
+    size = min(21, max(4, math.ceil(math.log2((1.04 / rsd) ** 2))))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, size)).cast("double").alias("est_keys"))
 
 
 DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)

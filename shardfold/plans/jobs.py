@@ -182,11 +182,11 @@ def _rows(obs: Observation | None) -> int:
     return 0 if obs is None else int(obs.get["rows"])
 
 
-def _stage(ctx: Consolidation, spec: TableSpec, parts: StagingParts) -> tuple[int, int]:
+def _stage(ctx: Consolidation, spec: TableSpec, parts: StagingParts, job: str) -> tuple[int, int]:
     live, live_obs = _observed(parts.live)
     archive, archive_obs = _observed(parts.archive)
     staged = StagingParts(live, archive).union()
-    ctx.lake.publish(ctx.staging_name(spec.name), staged, run_key=ctx.run_key)
+    ctx.lake.publish(ctx.staging_name(spec.name), staged, run_key=ctx.run_key, job=job)
     return _rows(live_obs), _rows(archive_obs)
 
 
@@ -200,7 +200,7 @@ def pull_tables(ctx: Consolidation) -> DataFrame:
 
     def pull(spec: TableSpec) -> tuple:
         parts = staging_parts(ctx.sources, ctx.pairs, spec, tagged=False, sliced=True)
-        live, archive = _stage(ctx, spec, parts)
+        live, archive = _stage(ctx, spec, parts, "pull_tables")
         return (spec.name, live, archive, live + archive)
 
     return ctx.spark.createDataFrame(for_each_table(ctx, pull), PULL_SCHEMA)
@@ -226,14 +226,14 @@ def pull_resumable(ctx: Consolidation) -> DataFrame:
         if spec.name in done:
             return (spec.name, True, None, None, None)
         stg = ctx.staging_name(spec.name)
-        if ctx.lake.recover(stg, ctx.run_key):
+        if ctx.lake.recover(stg, ctx.run_key, "pull_resumable"):
             counts = ctx.lake.read(stg).agg(
                 F.count_if(F.col(ORIGIN_COL) == LIVE).alias("live"), F.count(F.lit(1)).alias("all")
             ).first()
             live, archive = int(counts["live"]), int(counts["all"] - counts["live"])
         else:
             parts = staging_parts(ctx.sources, ctx.pairs, spec, tagged=True, sliced=True)
-            live, archive = _stage(ctx, spec, parts)
+            live, archive = _stage(ctx, spec, parts, "pull_resumable")
         ctx.record(ctx.pull_ledger, ctx.spark.createDataFrame([(spec.name, ctx.run_ts)], PULL_LEDGER_SCHEMA))
         return (spec.name, False, live, archive, live + archive)
 
@@ -281,18 +281,23 @@ def cleanse_tables(
         ledger = ctx.lake.maybe(ctx.cleanse_ledger)
         done = _done_names(ctx, skip_completed_today(ctx.manifest_frame(), ledger, ctx.run_date))
 
+    def planned(spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+        source = staging(spec)
+        ods = to_ods(source, spec, ctx.run_ts)
+        layout = target_layout(ctx, spec)
+        return source, ods if layout is None else project_to_target(ods, layout, ctx.keywords)
+
+    # Every pending table is planned, and so checked, before any is written.
+    plans = {spec.name: planned(spec) for spec in ctx.specs if spec.name not in done}
+
     def cleanse(spec: TableSpec) -> tuple:
         if spec.name in done:
             return (spec.name, True, None, None, None)
         began = time.monotonic()
         ods_name = ctx.ods_name(spec.name)
-        source = staging(spec)
-        ods = to_ods(source, spec, ctx.run_ts)
-        layout = target_layout(ctx, spec)
-        if layout is not None:
-            ods = project_to_target(ods, layout, ctx.keywords)
-        if not ctx.lake.recover(ods_name, ctx.run_key):
-            ctx.lake.publish(ods_name, ods, partition_by=["partition_date"], run_key=ctx.run_key)
+        source, ods = plans[spec.name]
+        if not ctx.lake.recover(ods_name, ctx.run_key, "cleanse"):
+            ctx.lake.publish(ods_name, ods, partition_by=["partition_date"], run_key=ctx.run_key, job="cleanse")
         # Counted from the inputs and the committed table rather than observed mid-plan: rows
         # observed before a shuffle would be counted again if a lost executor's map stage re-ran.
         staged_rows, ods_rows = source.count(), ctx.lake.read(ods_name).count()
@@ -319,8 +324,7 @@ def layer_condition(df: DataFrame, spec: TableSpec, start, end, partitioned: boo
 
 
 def _count(df: DataFrame, condition) -> int:
-    counted = F.count(F.lit(1)) if condition is None else F.count_if(condition)
-    return int(df.agg(counted.alias("n")).first()["n"])
+    return (df if condition is None else df.where(condition)).count()
 
 
 def audit_counts(ctx: Consolidation, layer: str, start, end, checked_at: dt.datetime | None = None) -> DataFrame:

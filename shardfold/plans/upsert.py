@@ -102,11 +102,14 @@ def merge_into_ods(
 
 
 def current_watermark(lake: Lake, table: str, initial: TimeLike, ledger: str = "watermarks") -> dt.datetime:
-    """The newest stored watermark of ``table``, or ``initial`` before the first incremental run."""
+    """Where the next pull of ``table`` starts, or ``initial`` before the first incremental run.
+
+    Watermarks later than the run that stored them come from rows dated in the future and are passed over.
+    """
     log = lake.maybe(ledger)
     if log is None:
         return to_datetime(initial)
-    row = log.where(F.col("table_name") == table).agg(F.max("watermark").alias("w")).first()
+    row = log.where((F.col("table_name") == table) & (F.col("watermark") <= F.col("advanced_at"))).agg(F.max("watermark").alias("w")).first()
     return row["w"] if row and row["w"] is not None else to_datetime(initial)
 
 
@@ -122,16 +125,20 @@ def incremental_pull(
     """Pull live rows edited after the watermark, upsert them into the ODS, and store the new watermark.
 
     Rows at exactly the watermark belong to the previous load. The new watermark is the greatest
-    version in the increment; it is stored only after the merge is published. Returns it, or
-    None when there was nothing new.
+    version in the increment; it is stored only after the merge is published. If it lies after the run
+    time, the greatest version up to the run time is stored too, and the next pull starts from that,
+    merging the rows dated in the future again. Returns the new watermark, or None when there was
+    nothing new.
     """
     watermark = current_watermark(lake, spec.name, initial_watermark, ledger)
     column = spec.version_col
     increment = tag_provenance(live.where(F.col(column) > time_lit(watermark, column_type(live, column))), LIVE)
     increment = increment.checkpoint(eager=True)
-    newest = increment.agg(F.max(column).alias("w")).first()["w"]
+    past = F.when(F.col(column) <= time_lit(run_ts, column_type(live, column)), F.col(column))
+    newest, reached = increment.agg(F.max(column), F.max(past)).first()
     if newest is None:
         return None
     merge_into_ods(lake, ods_name, increment, spec, run_ts, run_key=run_ts.strftime("%Y%m%dT%H%M%S"))
-    lake.append(ledger, lake.spark.createDataFrame([(spec.name, newest, run_ts)], WATERMARK_SCHEMA))
+    marks = sorted({newest, reached} - {None})
+    lake.append(ledger, lake.spark.createDataFrame([(spec.name, w, run_ts) for w in marks], WATERMARK_SCHEMA))
     return newest

@@ -49,6 +49,6 @@ def since_counts(spark: SparkSession, df: DataFrame, view: str, column: str, sin
     return spark.sql(
         f"SELECT count_if(`{column}` > CAST(:since AS {dtype})) AS since_strict, "
         f"count_if(`{column}` >= CAST(:since AS {dtype})) AS since_inclusive "
-        "FROM IDENTIFIER(:view)",
+        f"FROM IDENTIFIER(:view) WHERE `{column}` >= CAST(:since AS {dtype})",
         args={"since": time_text(since), "view": view},
     )

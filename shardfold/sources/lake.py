@@ -17,6 +17,7 @@ Ledgers and logs are plain append-only tables: appending creates them when absen
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from shardfold.session import scratch_path
 
 VERSION_PROPERTY = "shardfold.version"
+#: Set on a version once all its rows and partitions are in place: the job that wrote it, and when.
+JOB_PROPERTY, WRITTEN_PROPERTY = "shardfold.job", "shardfold.written"
 
 Listener = Callable[[str, str], None]
 
@@ -136,19 +139,27 @@ class Lake:
         )
         self._emit("published", name)
 
-    def recover(self, name: str, run_key: str | None) -> str | None:
-        """Finish a publish of ``run_key`` that wrote its version but stopped before the swap.
+    def _completion(self, version: str) -> tuple[str, int] | None:
+        """The job that completed ``version`` and when, or None for one left half-written."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(version)}").collect()
+        found = {r["key"]: r["value"] for r in rows}
+        return (found[JOB_PROPERTY], int(found[WRITTEN_PROPERTY])) if WRITTEN_PROPERTY in found else None
 
-        Returns the version now current for this run, or None when the run wrote nothing.
+    def recover(self, name: str, run_key: str | None, job: str = "") -> str | None:
+        """Finish a publish of ``job`` in run ``run_key`` that completed its version but stopped before the swap.
+
+        Half-written versions, those of other jobs, and any not newer than the current version are
+        left alone. Returns the version published now, or None when there was nothing to finish.
         """
         if run_key is None:
             return None
-        done = self.versions(name, run_key)
-        if not done:
+        current = self.current_version(name)
+        since = (self._completion(current) or ("", 0))[1] if current else 0
+        complete = [(done[1], v) for v in self.versions(name, run_key) if (done := self._completion(v)) and done[0] == job]
+        written, version = max(complete, default=(0, None))
+        if version is None or written <= since:
             return None
-        version = done[-1]
-        if self.current_version(name) != version:
-            self._swap(name, version)
+        self._swap(name, version)
         return version
 
     def publish(
@@ -159,6 +170,7 @@ class Lake:
         run_key: str | None = None,
         rebalance: bool = True,
         before_swap: Callable[[str], None] | None = None,
+        job: str = "",
     ) -> str:
         """Write ``df`` as a new version of ``name`` and swap the name to it.
 
@@ -166,7 +178,8 @@ class Lake:
         old version disappears from view, months absent from ``df`` included. ``rebalance``
         asks AQE to size the files per partition, splitting a skewed month across tasks
         instead of writing one file per task per month. ``before_swap`` may finish the new
-        version (for example attach partitions) before readers can see it.
+        version (for example attach partitions) before readers can see it. ``job`` names the work
+        that may recover this version if it stops before the swap.
         """
         version = f"{_ident(name)}__v{_key(run_key)}_{uuid.uuid4().hex[:8]}".lower()
         out = df
@@ -179,6 +192,10 @@ class Lake:
         writer.saveAsTable(self.qualified(version))
         if before_swap is not None:
             before_swap(version)
+        self.spark.sql(
+            f"ALTER TABLE {self.qualified(version)} SET TBLPROPERTIES "
+            f"('{JOB_PROPERTY}' = '{job}', '{WRITTEN_PROPERTY}' = '{time.time_ns()}')"
+        )
         self._emit("written", name)
         self._swap(name, version)
         return version

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -70,10 +71,9 @@ def parse_bound(text: str | None) -> dt.date:
     """A ``yyyy/MM/dd`` manifest bound."""
     if text is None:
         raise ValueError("missing slice bound")
-    parts = text.strip().split("/")
-    if len(parts) != 3 or not all(p.isdigit() for p in parts) or len(parts[0]) != 4:
+    if not re.fullmatch(r"[0-9]{4}/[0-9]{2}/[0-9]{2}", text.strip()):
         raise ValueError(f"bound {text!r} is not yyyy/MM/dd")
-    return dt.date(int(parts[0]), int(parts[1]), int(parts[2]))
+    return dt.date(*map(int, text.strip().split("/")))
 
 
 def read_manifest(manifest: DataFrame) -> list[TableSpec]:

@@ -120,9 +120,9 @@ def test_java_trim_and_report(spark):
 
 
 def test_strict_int(spark):
-    ok = spark.createDataFrame([("000123",), ("-2147483648",), ("+7",)], "f string")
-    assert [r[0] for r in ok.select(strict_int(F.col("f"), F.col("f"))).collect()] == [123, -2147483648, 7]
-    for bad in ["", "12x", "2147483648", "\t5", None]:
+    ok = spark.createDataFrame([("000123",), ("-2147483648",), ("-7",)], "f string")
+    assert [r[0] for r in ok.select(strict_int(F.col("f"), F.col("f"))).collect()] == [123, -2147483648, -7]
+    for bad in ["", "12x", "2147483648", "\t5", "+1", "2\r", None]:
         df = spark.createDataFrame([(bad,)], "f string")
         with pytest.raises(PySparkException):
             df.select(strict_int(F.col("f"), F.col("f"))).collect()

@@ -61,6 +61,35 @@ def test_recover_swaps_in_a_written_version(spark):
     assert [r.v for r in lake.read("t").collect()] == [2]
 
 
+def test_recover_leaves_half_written_and_foreign_versions(spark):
+    lake = Lake.scratch(spark, "t_recover_parts")
+    old = spark.createDataFrame([(1, "201801")], "v int, month string")
+    new = spark.createDataFrame([(2, "201801"), (3, "201802")], "v int, month string")
+    lake.publish("t", old, partition_by=["month"], run_key="r1", job="cleanse")
+
+    class Stop(Exception):
+        pass
+
+    def stop(version):
+        raise Stop()
+
+    with pytest.raises(Stop):
+        lake.publish("t", new, partition_by=["month"], run_key="r1", job="cleanse", before_swap=stop)
+    assert lake.recover("t", "r1", "cleanse") is None
+    assert [r.v for r in lake.read("t").collect()] == [1]
+
+    def stop_after_write(event, name):
+        if event == "written":
+            raise Stop()
+
+    with pytest.raises(Stop):
+        lake.with_listener(stop_after_write).publish("t", new, partition_by=["month"], run_key="r1", job="merge")
+    assert lake.recover("t", "r1", "cleanse") is None
+    assert lake.recover("t", "r1", "merge") is not None
+    assert lake.recover("t", "r1", "merge") is None
+    assert sorted(r.v for r in lake.read("t").collect()) == [2, 3]
+
+
 def test_append_creates_then_appends(spark):
     lake = Lake.scratch(spark, "t_append")
     rows = spark.createDataFrame([("a", D(2019, 7, 1))], "table_name string, finished_at timestamp_ntz")
