@@ -29,7 +29,7 @@ _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTES = np.random.default_rng(41).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = np.uint64((1 << 30) - 1)
-_STRETCH = "id bigint, text_hash bigint, anchor bigint, content bigint, low int, high int, again boolean"
+_STRETCH = "id bigint, text_hash int, anchor bigint, content bigint, low int, high int, again boolean"
 
 
 class _Hashes:
@@ -197,7 +197,7 @@ def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.append(first[1:], len(starts)) - 1 if len(first) else first
         own = owner[first]
         base = np.array([r[2] for r in rows])[own] - begins[own]
-        columns = [pa.array([rows[i][0] for i in own], pa.int64()), pa.array([rows[i][1] for i in own], pa.int64())]
+        columns = [pa.array([rows[i][0] for i in own], pa.int64()), pa.array([rows[i][1] for i in own], pa.int32())]
         columns += [pa.array((starts[x] + base).astype(np.int32)) for x in (first, last)]
         return pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "low", "high"])
 
@@ -253,8 +253,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    found = texts.select("id", "text_hash", "text").mapInArrow(_stretch_rows, _STRETCH)
+    no_id = F.lit((1 << 63) - 1)
+    texts = docs.select(F.coalesce("doc_id", no_id).alias("id"), F.hash(text).alias("text_hash"), text.alias("text"))
+    found = texts.mapInArrow(_stretch_rows, _STRETCH)
     in_order = Window.partitionBy("anchor", "content").orderBy("id", "text_hash", "low")
     surroundings = Window.partitionBy("anchor")
     seen = found.withColumn("whole", F.col("again") | (F.rank().over(in_order) > 1)).withColumn(
@@ -268,11 +269,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     strings = cut.select(*key, "low", _part("text", "low", "high").alias("content"), "anchor")
     dealt = strings.repartition("anchor").sortWithinPartitions("id", "text_hash", "low").drop("anchor")
     spans = marks.where("whole").select(*key, "low", "high").unionByName(
-        dealt.mapInArrow(_shard_rows, "id bigint, text_hash bigint, low int, high int")
+        dealt.mapInArrow(_shard_rows, "id bigint, text_hash int, low int, high int")
     )
     spans = spans.groupBy(*key).agg(F.collect_list(F.struct("low", "high")).alias("s"))
     result = texts.join(spans, key, "left").withColumn("r", _without("text", F.col("s.low"), F.col("s.high")))
-    return result.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "r.*")
+    return result.select(F.nullif("id", no_id).alias("doc_id"), F.octet_length("text").cast("bigint").alias("n_bytes"), "r.*")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
