@@ -1,10 +1,9 @@
 """Upserts into an existing ODS table: merge new rows by key, and incremental pulls by watermark.
 
-A merge rewrites only the months it touches. The keys present in the new rows are the
-*touched* keys; the months affected are those holding a touched key's old row and those
-receiving a winner. The new version of the table is written with just the affected months,
-and every unaffected month is attached to it as a partition pointing at the previous
-version's files, which are immutable. The swap to the new version is one catalog operation,
+A merge rewrites only the months it touches: those of the new rows, and those holding an old row
+with one of their keys. Only keys and months of the old table are read to find them. The new version
+of the table is written with just these months, and every other month is attached to it as a
+partition pointing at the previous version's files, which are immutable and outlive that version. The swap to the new version is one catalog operation,
 so readers see the whole old table or the whole new one; a key whose winner changes month
 leaves its old month in the same swap.
 """
@@ -72,22 +71,18 @@ def merge_into_ods(
     if current is None:
         raise ValueError(f"{name} has never been published; cleanse it once before merging into it")
     existing = lake.read(name)
-    incoming = to_ods(new_rows, spec, run_ts)
-    touched = incoming.select(*spec.keys).distinct()
-    old_touched = existing.join(touched, _key_match(existing, touched, spec.keys), "left_semi")
+    incoming = to_ods(new_rows, spec, run_ts).select(*existing.columns).checkpoint()
+    held = existing.select(*spec.keys, PARTITION_COL)
+    replaced = held.join(incoming, _key_match(held, incoming, spec.keys), "left_semi")
+    months = replaced.select(PARTITION_COL).union(incoming.select(PARTITION_COL)).distinct()
+    affected = {r[PARTITION_COL] for r in months.collect()}
     order_cols = [c for c in existing.columns if c not in (*spec.keys, spec.version_col, ORIGIN_COL, "ods_update_time")]
-    candidates = old_touched.unionByName(incoming.select(*existing.columns))
-    winners = latest_per_key(
-        candidates, spec.keys, spec.version_col, tie_breakers=["ods_update_time", *order_cols]
+    rewritten = latest_per_key(
+        existing.where(F.col(PARTITION_COL).isin(sorted(affected))).unionByName(incoming),
+        spec.keys,
+        spec.version_col,
+        tie_breakers=["ods_update_time", *order_cols],
     )
-    winners = winners.checkpoint(eager=True)
-    affected = {
-        r[PARTITION_COL]
-        for r in old_touched.select(PARTITION_COL).union(winners.select(PARTITION_COL)).distinct().collect()
-    }
-    keep = existing.where(F.col(PARTITION_COL).isin(sorted(affected)) if affected else F.lit(False))
-    untouched_in_affected = keep.join(touched, _key_match(keep, touched, spec.keys), "left_anti")
-    rewritten = untouched_in_affected.unionByName(winners.select(*existing.columns))
     old_months = set(lake.partitions(name))
     reused = sorted(old_months - affected)
     locations = {m: _partition_location(lake, current, m) for m in reused}

@@ -9,7 +9,9 @@ metadata, so pruning works through the view, single partitions included.
 
 A rerun with the same ``run_key`` finds a version that an interrupted run finished but did not
 swap in, and swaps it in instead of rebuilding it. Superseded versions are kept for the table
-owner's retention policy; the lake never deletes data it did not create in the same call.
+owner's retention policy; the lake never deletes data it did not create in the same call. Versions
+are external tables: dropping one leaves its files, which later versions may share, and
+``unused_folders`` lists those that no version needs any more.
 
 Ledgers and logs are plain append-only tables: appending creates them when absent.
 """
@@ -129,6 +131,22 @@ class Lake:
             F.max("rows").cast("bigint").alias("max_file_rows"),
         )
 
+    def location(self) -> str:
+        """The folder of the database, which holds a folder for every version."""
+        return self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+
+    def unused_folders(self, name: str) -> DataFrame:
+        """(folder) of every stored version's or partition's files of ``name`` that no kept version reads.
+
+        Run it after dropping superseded versions, while nothing is being published.
+        """
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        unused = files.load(f"{self.location()}/{_ident(name).lower()}__v*").select(folder).distinct()
+        for version in self.versions(name):
+            unused = unused.join(self.spark.table(self.qualified(version)).select(folder).distinct(), "folder", "left_anti")
+        return unused
+
     # -- writing --------------------------------------------------------------------------------
 
     def _swap(self, name: str, version: str) -> None:
@@ -185,7 +203,7 @@ class Lake:
         out = df
         if partition_by and rebalance:
             out = out.hint("rebalance", *partition_by)
-        writer = out.write.format("parquet").mode("errorifexists")
+        writer = out.write.format("parquet").mode("errorifexists").option("path", f"{self.location()}/{version}")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         self._emit("write_started", name)

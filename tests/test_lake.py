@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shardfold.plans.jobs import to_ods
 from shardfold.plans.upsert import incremental_pull, merge_into_ods
 from shardfold.sources.lake import Lake
 from shardfold.sources.registry import TableSpec
@@ -166,3 +167,17 @@ def test_incremental_pull_advances_the_watermark(spark):
     assert got == [("a", D(2019, 1, 5)), ("b", None)]
     assert incremental_pull(lake, "ods", live, spec, D(2019, 7, 3, 3), "2019-01-01 00:00:00") is None
     assert lake.read("watermarks").count() == 1
+
+
+def test_dropping_a_superseded_version_keeps_every_current_row(spark):
+    lake = Lake.scratch(spark, "t_drop")
+    spec = TableSpec(name="t", keys=("k",), version_col="v", mode="3")
+    schema = "k string, v timestamp_ntz, spark_isonline string"
+    old = spark.createDataFrame([("a", D(2018, 1, 5), "1"), ("b", D(2018, 2, 5), "1")], schema)
+    first = lake.publish("ods", to_ods(old, spec, D(2019, 7, 1)), partition_by=["partition_date"])
+    merge_into_ods(lake, "ods", spark.createDataFrame([("a", D(2018, 1, 9), "1")], schema), spec, D(2019, 7, 2))
+    assert lake.unused_folders("ods").count() == 0
+    spark.sql(f"DROP TABLE {lake.qualified(first)}")
+    assert {(r.k, r.v) for r in lake.read("ods").collect()} == {("a", D(2018, 1, 9)), ("b", D(2018, 2, 5))}
+    unused = [r.folder for r in lake.unused_folders("ods").collect()]
+    assert len(unused) == 1 and unused[0].endswith(f"{first}/partition_date=201801")
