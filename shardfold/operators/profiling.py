@@ -10,6 +10,8 @@ sorts or windows a whole key group, so a key holding a third of the rows stays c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,19 +67,25 @@ def duplicate_key_report(
 def shard_key_overlap(live: DataFrame, keys: Sequence[str], version_col: str, shard_col: str = "shard_no") -> DataFrame:
     """Keys found on two or more shards, with row and version counts and whether copies disagree.
 
+    Most keys live on one shard; a plain aggregate finds the others, and only their rows are profiled.
+
     ``versions`` counts distinct versions with NULL as a value of its own; ``disagree`` is true
     when the key's rows differ in any column other than the shard.
     """
+    shard = _q(shard_col)
+    spread = live.groupBy(*[_q(k).alias(f"__{k}") for k in keys]).agg(F.min(shard).alias("__lo"), F.max(shard).alias("__hi"))
+    same = reduce(and_, [_q(k).eqNullSafe(_q(f"__{k}")) for k in keys])
+    shared = live.join(spread.where("__lo < __hi"), same, "left_semi")
     others = [c for c in live.columns if c not in (*keys, shard_col)]
     body = F.struct(*[_q(c) for c in others])
-    per_key = live.groupBy(*[_q(k) for k in keys]).agg(
-        F.count_distinct(_q(shard_col)).alias("shards"),
+    per_key = shared.groupBy(*[_q(k) for k in keys]).agg(
+        F.count_distinct(shard).alias("shards"),
         F.count(F.lit(1)).alias("rows"),
         (F.count_distinct(_q(version_col)) + F.max(_q(version_col).isNull().cast("int"))).alias("versions"),
         F.min(body).alias("__lo"),
         F.max(body).alias("__hi"),
     )
-    return per_key.where(F.col("shards") >= 2).select(
+    return per_key.select(
         *keys,
         F.col("shards").cast("bigint"),
         F.col("rows").cast("bigint"),
@@ -94,17 +102,18 @@ def live_archive_overlap(
     origin_col: str = ORIGIN_COL,
 ) -> DataFrame:
     """Keys held both live and in archives: per-origin row counts and which origin the latest-version rule keeps."""
-    best = F.max(F.struct(version_key(staging, version_col, default_version).alias("v"), _q(origin_col).alias("o")))
+    version = version_key(staging, version_col, default_version)
     per_key = staging.groupBy(*[_q(k) for k in keys]).agg(
         F.count_if(_q(origin_col) == LIVE).alias("live_rows"),
         F.count_if(_q(origin_col) == ARCHIVE).alias("archive_rows"),
-        best.alias("__best"),
+        F.max(F.when(_q(origin_col) == LIVE, version)).alias("__live"),
+        F.max(F.when(_q(origin_col) == ARCHIVE, version)).alias("__archive"),
     )
     return per_key.where((F.col("live_rows") > 0) & (F.col("archive_rows") > 0)).select(
         *keys,
         F.col("live_rows").cast("bigint"),
         F.col("archive_rows").cast("bigint"),
-        F.when(F.col("__best.o") == LIVE, "live").otherwise("archive").alias("winner"),
+        F.when(F.col("__live") >= F.col("__archive"), "live").otherwise("archive").alias("winner"),
     )
 
 
@@ -302,3 +311,28 @@ def version_diff(
         "old_partition",
         "new_partition",
     ).where(F.col("change").isNotNull())
+
+
+def column_profile(df: DataFrame, source_col: str | None = None) -> DataFrame:
+    """Per column, and per value of ``source_col`` if given: ``rows``, ``nulls`` and exact ``distinct_values``.
+
+    Values are counted first, so a value that most rows share is added up before any shuffle.
+    Numbers compare by value: both zeros are equal, and so are all NaNs.
+    """
+    source = F.lit(None).cast("string") if source_col is None else _q(source_col)
+    columns = [f for f in df.schema.fields if f.name != source_col]
+    texts = [
+        (_q(f.name) + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else _q(f.name)).cast("string").alias(f.name)
+        for f in columns
+    ]
+    cells = df.select(source.alias("__source"), *texts).unpivot("__source", [_q(f.name) for f in columns], "column_name", "value")
+    counted = cells.groupBy("__source", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    if source_col is None:  # a table without rows still has its columns
+        names = F.explode(F.array(*[F.lit(f.name) for f in columns]))
+        empty = df.sparkSession.range(1).select(names.alias("column_name"))
+        counted = counted.unionByName(empty.withColumn("n", F.lit(0).cast("bigint")), allowMissingColumns=True)
+    return counted.groupBy(F.col("__source").alias(source_col or "source"), "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+    )

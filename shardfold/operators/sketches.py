@@ -1,19 +1,15 @@
 """Approximate answers in bounded memory: distinct keys, version quantiles, frequent words.
 
-* Distinct keys use Spark's HyperLogLog++ (``approx_count_distinct``) over the key tuple.
+* Distinct keys use Spark's HyperLogLog sketch over a hash of the key tuple.
 * Quantiles use Spark's ``percentile_approx`` (a mergeable quantile summary per task).
-* Frequent words use Misra-Gries summaries: each task keeps at most ``k`` counters while it
-  streams its tokens batch by batch, then the per-task summaries are added up by word. Every
-  counter undercounts its word by at most (tokens of that task) / (k + 1), so the summed
-  estimate undercounts by at most W / (k + 1) for a corpus of W tokens, whatever the skew.
+* Frequent words use Spark's ``approx_top_k``: a summary per task of the words met most, merged at the end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,44 +43,19 @@ def approx_quantiles(df: DataFrame, column: str, qs: Sequence[float] = DECILES,
     )
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        seen = 0
-        for batch in batches:
-            words = batch["word"]
-            seen += len(words)
-            for word, n in words.value_counts(sort=False).items():
-                counters[word] = counters.get(word, 0) + int(n)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from every counter and drop the non-positive:
-                # each such step removes at least (k+1) times the amount from the total mass.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {w: c - cut for w, c in counters.items() if c > cut}
-        yield pd.DataFrame(
-            {
-                "word": pd.Series([*counters.keys(), None], dtype=object),
-                "n": pd.Series([*counters.values(), 0], dtype="int64"),
-                "tokens": pd.Series([0] * len(counters) + [seen], dtype="int64"),
-            }
-        )
-
-    return summarise
-
-
 def frequent_words(
     lines: DataFrame, line_col: str = "line", support: float = 0.001, error: float = 0.0001
 ) -> DataFrame:
     """Words making up more than ``support`` of all tokens, with estimated counts ``est_n``.
 
-    One pass over the tokens with ``k = ceil(1 / error)`` counters per task. Reported words have
-    an estimate of at least ``(support - error) * W``: every word above ``support`` qualifies,
-    none below ``support - error`` can, and each estimate is within ``error * W`` of the truth.
+    An estimate never lies below the true count, and at most ``error * W`` above it, for W tokens. So every
+    word above ``support`` is reported, and none below ``support - error``.
     """
-    k = math.ceil(1 / error)
+    tracked = math.ceil(0.75 * 3.5 / error)  # the summary's error is 3.5 over its size, of which it fills 3/4
+    most = math.ceil(1 / (support - error))
     tokens = lines.select(F.explode(java_split_spaces(F.col(line_col))).alias("word"))
-    summaries = tokens.mapInPandas(_misra_gries(k), "word string, n long, tokens long").checkpoint(eager=True)
-    total = summaries.agg(F.sum("tokens").alias("w")).first()["w"] or 0
-    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("est_n"))
-    threshold = (support - error) * total
-    return merged.where(F.col("est_n") >= F.lit(threshold)).select("word", F.col("est_n").cast("double"))
+    top = F.expr(f"approx_top_k(word, {most}, {max(tracked, most)})")
+    found = tokens.agg(F.count(F.lit(1)).alias("total"), top.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= support * F.col("total")).select(
+        F.col("item").alias("word"), F.col("count").cast("double").alias("est_n")
+    )

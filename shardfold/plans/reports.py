@@ -493,3 +493,23 @@ def archive_only_keys(spark: SparkSession, root: str) -> DataFrame:
         only = profiling.archive_only_keys(src.live(spec.name), registered, spec.keys)
         parts.append(only.select(F.lit(spec.name).alias("table_name"), "arch_schema", F.col("keys").cast("bigint"), "rows"))
     return _union(parts)
+
+
+def column_profile(
+    spark: SparkSession,
+    root: str,
+    live: Sequence[str] = ("adj_head", "adj_dtl", "cancel_log", "work_team"),
+    archived: Sequence[str] = ("adj_head", "adj_dtl"),
+) -> DataFrame:
+    """Rows, NULLs and distinct values of every column, per live table and per archive schema.
+
+    Shows columns that are empty or constant in one source before its rows are consolidated.
+    """
+    src = folder(spark, root)
+    tables = [(src.live_name(t), None) for t in live] + [(src.archive_name(t), "arch_schema") for t in archived]
+    return _union([
+        profiling.column_profile(src.table(name), schema_col)
+        .toDF("arch_schema", "column_name", "rows", "nulls", "distinct_values")
+        .select(F.lit(name).alias("table_name"), "*")
+        for name, schema_col in tables
+    ])

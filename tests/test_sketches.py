@@ -27,7 +27,7 @@ def test_frequent_words_with_tiny_budget_still_bounded(spark, sf01):
     total = sum(exact.values())
     est = {r.word: r.est_n for r in sketches.frequent_words(lines, support=0.02, error=0.01).collect()}
     assert {w for w, n in exact.items() if n > 0.02 * total} <= set(est)
-    assert all(exact[w] - 0.01 * total <= est[w] <= exact[w] for w in est)
+    assert all(exact[w] <= est[w] <= exact[w] + 0.01 * total for w in est)
 
 
 def test_distinct_keys_within_five_percent(spark, sf01):
