@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shardfold.llm import bpe, fingerprints, line_rules, mixing, near_duplicates, personal_data, quality, repeated_passages
 from shardfold.llm import url_filter, warc
 
@@ -61,6 +62,14 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert Counter(r.doc_id for r in kept) == Counter([*set(group.values()), None])
 
 
+def test_pipeline_drops_copies_that_are_four_fifths_the_same(spark):
+    words = [f"w{i}" for i in range(104)]
+    ends = {1: 0, 2: 10, 3: 13}  # changed words at the end leave 100%, 82% and 77% of all shingles shared
+    made = [(i, " ".join(words[: 104 - n] + [f"x{i}y{k}" for k in range(n)]), "s", "en") for i, n in ends.items()]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(made, DOCS), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
 def test_repeated_passages_match_a_scan_of_every_string(docs, rows):
     seen, want = set(), {}
     for doc_id, text in sorted({(i, t or "") for i, t, *_ in rows if i is not None}):
