@@ -6,8 +6,9 @@ branches: its own path decides which minwise shingle sends an entry further down
 documents part quickly, while similar ones stay together in most trees.
 
 Inside the nodes few pairs need comparing. First each entry is compared with its node's hub, the
-one most like all others there; the links found join entries to groups. Then every entry outside its node's main
-group is compared with the entries of other groups there. A sketch of 64 bits turns down pairs that
+one most like all others there; the links found join entries to groups. Nodes that branch do this too, as
+copies of a text that are unlike each other may all part from it further down. Then every entry outside the
+main group of the node in which its path ends is compared with the entries of other groups there. A sketch of 64 bits turns down pairs that
 are far apart, and the full shingle sets decide all others.
 """
 
@@ -133,14 +134,15 @@ def connected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots.select("id", F.col("id").alias("component")))
 
 
-def _nodes(entries: DataFrame) -> DataFrame:
-    """(node, entry, size) for the nodes in which the trees end, those with a single entry left out."""
-    ended = None
+def _nodes(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, entry, size) for the nodes in which the trees end, and for all nodes; single entries are left out."""
+    ended = every = None
     first = F.posexplode(F.slice("mins", 1, TREES)).alias("tree", "shingle")
     rows = entries.select("entry", first).select("entry", F.xxhash64("tree", "shingle").alias("node"))
     for level in range(DEPTH):
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         sized = rows.join(sizes, "node").checkpoint()
+        every = sized if every is None else every.unionByName(sized)
         small = sized if level == DEPTH - 1 else sized.where(F.col("size") <= SMALL)
         small = small.select("node", "entry", "size")
         ended = small if ended is None else ended.unionByName(small)
@@ -149,7 +151,7 @@ def _nodes(entries: DataFrame) -> DataFrame:
             break
         chosen = F.get("mins", F.pmod("node", F.lit(MINS)).cast("int"))
         rows = large.join(entries.select("entry", "mins"), "entry").select("entry", F.xxhash64("node", chosen).alias("node"))
-    return ended
+    return ended, every.select("node", "entry", "size")
 
 
 def _hubs(nodes: DataFrame, entries: DataFrame) -> DataFrame:
@@ -228,9 +230,10 @@ def near_duplicate_groups(docs: DataFrame, least: int = 85) -> DataFrame:
         F.min("doc_id").alias("entry"), F.first("bits").alias("bits"), F.first("mins").alias("mins")
     ).checkpoint()
     texts = docs.select(F.col("doc_id").alias("entry"), "text").where("entry is not null")
-    nodes = _nodes(entries).checkpoint()
+    nodes, every = _nodes(entries)
+    to_hubs = every.join(_hubs(every, entries), "node").select("a", F.col("entry").alias("b")).where("a <> b")
 
-    links = _links(nodes.join(_hubs(nodes, entries), "node").select("a", F.col("entry").alias("b")).where("a <> b"), entries, texts, least)
+    links = _links(to_hubs, entries, texts, least)
     grouped = nodes.join(connected(links).withColumnRenamed("id", "entry"), "entry", "left")
     grouped = grouped.select("node", "entry", "size", F.coalesce("component", "entry").alias("component")).checkpoint()
     sizes = grouped.groupBy("node", "component").agg(F.count(F.lit(1)).alias("members"))

@@ -62,6 +62,18 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert Counter(r.doc_id for r in kept) == Counter([*set(group.values()), None])
 
 
+def test_copies_unlike_each_other_stay_with_their_text(spark):
+    rng = random.Random(4)
+    made = [(0, " ".join(f"w{i}" for i in range(190)))]
+    for copy in range(1, 501):  # three words changed far apart leave 171 of 201 shingles shared with the text
+        words = made[0][1].split()
+        for at in rng.sample(range(5, 185, 5), 3):
+            words[at] = f"x{copy}y{at}"
+        made.append((copy, " ".join(words)))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(made, "doc_id bigint, text string"))
+    assert Counter(r.component_id for r in found.collect()) == {0: 501}
+
+
 def test_pipeline_drops_copies_that_are_four_fifths_the_same(spark):
     words = [f"w{i}" for i in range(104)]
     ends = {1: 0, 2: 10, 3: 13}  # changed words at the end leave 100%, 82% and 77% of all shingles shared
