@@ -145,6 +145,15 @@ def test_line_rules_reject_depleted_documents(spark):
     assert by_id[99].words_left == 2 and not by_id[99].kept and by_id[100].n_words == 0
 
 
+def test_lines_are_judged_by_their_share_of_any_host(spark):
+    rows = [(i, "small", ("read more on our pages\n" if i < 4 else "") + prose(i, 60)) for i in range(10)]
+    rows += [(20 + i, "copies", prose(60 + i // 2, 60)) for i in range(4, 8)]
+    rows += [(30 + i, "copies", prose(50, 60)) for i in range(3)]
+    found = line_rules.quality_rules(spark.createDataFrame(rows, "doc_id bigint, host string, text string")).collect()
+    gone = {r.doc_id: r.n_words - r.words_left for r in found if r.words_left < r.n_words}
+    assert gone == {0: 5, 1: 5, 2: 5, 3: 5, 30: 60, 31: 60, 32: 60}
+
+
 def test_repeated_windows(spark):
     texts = ["a b c a b c", "a a a a a", "a b c d", "x y z q x y z x y z", "", "a b"]
     frame = spark.createDataFrame([(t,) for t in texts], "text string")
