@@ -171,23 +171,23 @@ def for_each_table(ctx: Consolidation, work: Callable[[TableSpec], tuple]) -> li
     return [f.result() for f in futures]
 
 
-def _observed(df: DataFrame | None) -> tuple[DataFrame | None, Observation | None]:
+def counted(df: DataFrame | None) -> tuple[DataFrame | None, Observation | None]:
     if df is None:
         return None, None
     obs = Observation()
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _rows(obs: Observation | None) -> int:
+def counted_rows(obs: Observation | None) -> int:
     return 0 if obs is None else int(obs.get["rows"])
 
 
 def _stage(ctx: Consolidation, spec: TableSpec, parts: StagingParts, job: str) -> tuple[int, int]:
-    live, live_obs = _observed(parts.live)
-    archive, archive_obs = _observed(parts.archive)
+    live, live_obs = counted(parts.live)
+    archive, archive_obs = counted(parts.archive)
     staged = StagingParts(live, archive).union()
     ctx.lake.publish(ctx.staging_name(spec.name), staged, run_key=ctx.run_key, job=job)
-    return _rows(live_obs), _rows(archive_obs)
+    return counted_rows(live_obs), counted_rows(archive_obs)
 
 
 def pull_tables(ctx: Consolidation) -> DataFrame:
@@ -281,11 +281,13 @@ def cleanse_tables(
         ledger = ctx.lake.maybe(ctx.cleanse_ledger)
         done = _done_names(ctx, skip_completed_today(ctx.manifest_frame(), ledger, ctx.run_date))
 
-    def planned(spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    def planned(spec: TableSpec) -> tuple[str, DataFrame, DataFrame]:
+        # A finished version may be recovered only if it was made from the staging rows read now.
+        job = f"cleanse {ctx.lake.current_version(ctx.staging_name(spec.name))}"
         source = staging(spec)
         ods = to_ods(source, spec, ctx.run_ts)
         layout = target_layout(ctx, spec)
-        return source, ods if layout is None else project_to_target(ods, layout, ctx.keywords)
+        return job, source, ods if layout is None else project_to_target(ods, layout, ctx.keywords)
 
     # Every pending table is planned, and so checked, before any is written.
     plans = {spec.name: planned(spec) for spec in ctx.specs if spec.name not in done}
@@ -295,9 +297,9 @@ def cleanse_tables(
             return (spec.name, True, None, None, None)
         began = time.monotonic()
         ods_name = ctx.ods_name(spec.name)
-        source, ods = plans[spec.name]
-        if not ctx.lake.recover(ods_name, ctx.run_key, "cleanse"):
-            ctx.lake.publish(ods_name, ods, partition_by=["partition_date"], run_key=ctx.run_key, job="cleanse")
+        job, source, ods = plans[spec.name]
+        if not ctx.lake.recover(ods_name, ctx.run_key, job):
+            ctx.lake.publish(ods_name, ods, partition_by=["partition_date"], run_key=ctx.run_key, job=job)
         # Counted from the inputs and the committed table rather than observed mid-plan: rows
         # observed before a shuffle would be counted again if a lost executor's map stage re-ran.
         staged_rows, ods_rows = source.count(), ctx.lake.read(ods_name).count()
@@ -409,10 +411,10 @@ def pull_and_verify(
     write; the written count is read back from the published table. A mismatch is reported in
     ``matched``, never raised.
     """
-    tagged, obs = _observed(tag_provenance(live, LIVE))
+    tagged, obs = counted(tag_provenance(live, LIVE))
     name = f"stg_{table}"
     lake.publish(name, tagged, run_key=run_key)
-    observed = _rows(obs)
+    observed = counted_rows(obs)
     written = lake.read(name).count()
     per_shard = (
         live.groupBy(F.col(shard_col).cast("string").alias("source"))

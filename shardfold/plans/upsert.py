@@ -11,7 +11,7 @@ leaves its old month in the same swap.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ WATERMARK_SCHEMA = StructType(
 )
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])
@@ -42,16 +42,6 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
-def _partition_location(lake: Lake, version: str, month: str) -> str:
-    rows = lake.spark.sql(
-        f"DESCRIBE TABLE EXTENDED {lake.qualified(version)} PARTITION ({PARTITION_COL} = '{month}')"
-    ).collect()
-    for row in rows:
-        if row["col_name"] == "Location":
-            return row["data_type"]
-    raise RuntimeError(f"no location for partition {month} of {version}")
-
-
 def merge_into_ods(
     lake: Lake,
     name: str,
@@ -59,21 +49,21 @@ def merge_into_ods(
     spec: TableSpec,
     run_ts: dt.datetime,
     run_key: str | None = None,
+    properties: Mapping[str, object] | None = None,
 ) -> str:
     """Upsert ``new_rows`` (staging-shaped) into ODS table ``name``, keeping the latest row per key.
 
     Per key the kept row is the one with the greatest version (NULL as 2017-01-01), then the best
-    origin, then the newer load. Returns the published version.
+    origin, then the newer load. ``properties`` are stored with the new version. Returns the published version.
     """
     if not spec.keys or not spec.version_col:
         raise ValueError("a merge needs key columns and a version column")
-    current = lake.current_version(name)
-    if current is None:
+    if lake.current_version(name) is None:
         raise ValueError(f"{name} has never been published; cleanse it once before merging into it")
     existing = lake.read(name)
     incoming = to_ods(new_rows, spec, run_ts).select(*existing.columns).checkpoint()
     held = existing.select(*spec.keys, PARTITION_COL)
-    replaced = held.join(incoming, _key_match(held, incoming, spec.keys), "left_semi")
+    replaced = held.join(incoming, key_match(held, incoming, spec.keys), "left_semi")
     months = replaced.select(PARTITION_COL).union(incoming.select(PARTITION_COL)).distinct()
     affected = {r[PARTITION_COL] for r in months.collect()}
     order_cols = [c for c in existing.columns if c not in (*spec.keys, spec.version_col, ORIGIN_COL, "ods_update_time")]
@@ -83,17 +73,7 @@ def merge_into_ods(
         spec.version_col,
         tie_breakers=["ods_update_time", *order_cols],
     )
-    old_months = set(lake.partitions(name))
-    reused = sorted(old_months - affected)
-    locations = {m: _partition_location(lake, current, m) for m in reused}
-
-    def attach(version: str) -> None:
-        if not locations:
-            return
-        specs = " ".join(f"PARTITION ({PARTITION_COL} = '{m}') LOCATION '{loc}'" for m, loc in locations.items())
-        lake.spark.sql(f"ALTER TABLE {lake.qualified(version)} ADD IF NOT EXISTS {specs}")
-
-    return lake.publish(name, rewritten, partition_by=[PARTITION_COL], run_key=run_key, before_swap=attach)
+    return lake.replace_partitions(name, rewritten, affected, PARTITION_COL, run_key=run_key, properties=properties)
 
 
 def current_watermark(lake: Lake, table: str, initial: TimeLike, ledger: str = "watermarks") -> dt.datetime:

@@ -9,7 +9,7 @@ metadata, so pruning works through the view, single partitions included.
 
 A rerun with the same ``run_key`` finds a version that an interrupted run finished but did not
 swap in, and swaps it in instead of rebuilding it. Superseded versions are kept for the table
-owner's retention policy; the lake never deletes data it did not create in the same call. Versions
+owner's retention policy, and ``remove_superseded`` deletes only what the same lake object wrote. Versions
 are external tables: dropping one leaves its files, which later versions may share, and
 ``unused_folders`` lists those that no version needs any more.
 
@@ -21,7 +21,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +55,7 @@ class Lake:
         self.spark = spark
         self.database = _ident(database)
         self.listener = listener
+        self._written: set[str] = set()  # versions begun by this object, finished or not
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
 
@@ -66,7 +67,7 @@ class Lake:
 
     def with_listener(self, listener: Listener | None) -> "Lake":
         clone = object.__new__(Lake)
-        clone.spark, clone.database, clone.listener = self.spark, self.database, listener
+        clone.spark, clone.database, clone.listener, clone._written = self.spark, self.database, listener, self._written
         return clone
 
     # -- naming ---------------------------------------------------------------------------------
@@ -157,10 +158,18 @@ class Lake:
         )
         self._emit("published", name)
 
+    def properties(self, version: str) -> dict[str, str]:
+        """What is stored about a version, the caller's own properties included."""
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(version)}").collect()}
+
+    def set_properties(self, version: str, properties: Mapping[str, object]) -> None:
+        """Store facts about a version, all in one step."""
+        listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(version)} SET TBLPROPERTIES ({listed})")
+
     def _completion(self, version: str) -> tuple[str, int] | None:
         """The job that completed ``version`` and when, or None for one left half-written."""
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(version)}").collect()
-        found = {r["key"]: r["value"] for r in rows}
+        found = self.properties(version)
         return (found[JOB_PROPERTY], int(found[WRITTEN_PROPERTY])) if WRITTEN_PROPERTY in found else None
 
     def recover(self, name: str, run_key: str | None, job: str = "") -> str | None:
@@ -189,6 +198,7 @@ class Lake:
         rebalance: bool = True,
         before_swap: Callable[[str], None] | None = None,
         job: str = "",
+        properties: Mapping[str, object] | None = None,
     ) -> str:
         """Write ``df`` as a new version of ``name`` and swap the name to it.
 
@@ -197,7 +207,8 @@ class Lake:
         asks AQE to size the files per partition, splitting a skewed month across tasks
         instead of writing one file per task per month. ``before_swap`` may finish the new
         version (for example attach partitions) before readers can see it. ``job`` names the work
-        that may recover this version if it stops before the swap.
+        that may recover this version if it stops before the swap. ``properties`` are stored with the
+        version, so readers see them change together with the rows.
         """
         version = f"{_ident(name)}__v{_key(run_key)}_{uuid.uuid4().hex[:8]}".lower()
         out = df
@@ -206,18 +217,60 @@ class Lake:
         writer = out.write.format("parquet").mode("errorifexists").option("path", f"{self.location()}/{version}")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.add(version)
         self._emit("write_started", name)
         writer.saveAsTable(self.qualified(version))
         if before_swap is not None:
             before_swap(version)
-        self.spark.sql(
-            f"ALTER TABLE {self.qualified(version)} SET TBLPROPERTIES "
-            f"('{JOB_PROPERTY}' = '{job}', '{WRITTEN_PROPERTY}' = '{time.time_ns()}')"
-        )
+        self.set_properties(version, {**(properties or {}), JOB_PROPERTY: job, WRITTEN_PROPERTY: time.time_ns()})
         self._emit("written", name)
         self._swap(name, version)
         return version
 
+    def _partition_location(self, version: str, column: str, value: str) -> str:
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(version)} PARTITION ({column} = '{value}')")
+        return next(row["data_type"] for row in about.collect() if row["col_name"] == "Location")
+
+    def replace_partitions(
+        self, name: str, df: DataFrame, replaced: Collection[str], partition_col: str = "partition_date", **options: object
+    ) -> str:
+        """Publish a version in which ``df`` is all there is in the partitions ``replaced``.
+
+        Every other partition is attached with the files it has, which are immutable and outlive the
+        version that wrote them. ``options`` are those of :meth:`publish`.
+        """
+        current = self.current_version(name)
+        if current is None:
+            raise ValueError(f"{name} has never been published")
+        kept = sorted(set(self.partitions(name)) - set(replaced))
+        places = {value: self._partition_location(current, partition_col, value) for value in kept}
+
+        def attach(version: str) -> None:
+            if places:
+                listed = " ".join(f"PARTITION ({partition_col} = '{value}') LOCATION '{place}'" for value, place in places.items())
+                self.spark.sql(f"ALTER TABLE {self.qualified(version)} ADD IF NOT EXISTS {listed}")
+
+        return self.publish(name, df, partition_by=[partition_col], before_swap=attach, **options)
+
+    def remove_superseded(self, name: str) -> list[str]:
+        """Drop the versions of ``name`` that this object wrote and replaced, and delete files only they use.
+
+        Versions of earlier runs stay, as do files that a kept version reads. Queries that began
+        before the last publish may still be reading the old files, so call this once they are over.
+        Returns the folders deleted.
+        """
+        current = self.current_version(name)
+        old = sorted(v for v in self._written if v.startswith(f"{_ident(name)}__v".lower()) and v != current)
+        for version in old:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(version)}")
+        unused = [r["folder"] for r in self.unused_folders(name).collect()]
+        gone = [folder for folder in unused if any(f"/{version}" in folder for version in old)]
+        for folder in gone:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.spark._jvm.java.net.URI(folder))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._written.difference_update(old)
+        return gone
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, creating the table from ``df``'s columns when it is absent."""
         df.write.format("parquet").mode("append").saveAsTable(self.qualified(name))
