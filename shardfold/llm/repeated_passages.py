@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
@@ -29,7 +29,7 @@ _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTES = np.random.default_rng(41).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = np.uint64((1 << 30) - 1)
-_STRETCH = "id bigint, text_hash int, anchor bigint, content bigint, low int, high int, again boolean"
+_STRETCH = "id bigint, anchor bigint, content bigint, place bigint"
 
 
 class _Hashes:
@@ -91,11 +91,20 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         own, other = ((ids[text[x]], texts_hash[text[x]], low[x]) for x in (order, first))
         again[order] = np.any([a != b for a, b in zip(own, other)], axis=0)
         spread = np.where(again, mixed(content + low.astype(np.uint64) + ids[text].astype(np.uint64)), anchor)
-        columns = ids[text], texts_hash[text], spread.view(np.int64), content.view(np.int64)
-        columns += low.astype(np.int32), high.astype(np.int32), again
+        place = (((texts_hash[text].astype(np.int64) << 31 | low) << 7 | high - low) << 1) | again
+        columns = ids[text], spread.view(np.int64), content.view(np.int64), place
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], [f.split()[0] for f in _STRETCH.split(", ")])
 
 
+def _unpacked() -> list[Column]:
+    """``text_hash``, ``low``, ``high`` and ``again`` of a stretch, which share one number to keep the shuffle small."""
+    place = F.col("place")
+    low = F.shiftright(place, 8).bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
+    size = F.shiftright(place, 1).bitwiseAND(F.lit(127)).cast("int")
+    again = place.bitwiseAND(F.lit(1)) == 1
+    return [F.shiftright(place, 39).cast("int").alias("text_hash"), low.alias("low"), (low + size).alias("high"), again.alias("again")]
+
+
 def _eights(data: np.ndarray) -> np.ndarray:
     """Per place the eight bytes from there as one number, zeros after the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
@@ -254,14 +263,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     no_id = F.lit((1 << 63) - 1)
-    texts = docs.select(F.coalesce("doc_id", no_id).alias("id"), F.hash(text).alias("text_hash"), text.alias("text"))
+    texts = docs.select(F.coalesce("doc_id", no_id).alias("id"), F.hash(text).bitwiseAND(F.lit((1 << 24) - 1)).alias("text_hash"), text.alias("text"))
     found = texts.mapInArrow(_stretch_rows, _STRETCH)
-    in_order = Window.partitionBy("anchor", "content").orderBy("id", "text_hash", "low")
+    in_order = Window.partitionBy("anchor", "content").orderBy("id", F.shiftright("place", 1))
     surroundings = Window.partitionBy("anchor")
-    seen = found.withColumn("whole", F.col("again") | (F.rank().over(in_order) > 1)).withColumn(
+    seen = found.withColumn("later", F.rank().over(in_order) > 1).withColumn(
         "partly", F.min("content").over(surroundings) != F.max("content").over(surroundings)
     )
-    marks = seen.where("whole or partly").select("id", "text_hash", "low", "high", "anchor", "whole").checkpoint()
+    marks = seen.select("id", *_unpacked(), "anchor", "later", "partly").withColumn("whole", F.col("again") | F.col("later"))
+    marks = marks.where("whole or partly").select("id", "text_hash", "low", "high", "anchor", "whole").checkpoint()
 
     key = ["id", "text_hash"]
     open_ = marks.where("not whole").groupBy(*key).agg(F.collect_set(F.struct("low", "high", "anchor")).alias("s"))
