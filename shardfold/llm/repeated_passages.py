@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from shardfold.llm.shingles import mixed, powers, text_chunks
-from shardfold.session import checkpoint_root
+from shardfold.session import scratch_path
 
 LENGTH, GRAM = 100, 32
 #: Bytes of a shard.
@@ -260,7 +260,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     a smaller id, or before it in its own. Rows without id come last. Rows that repeat each other
     count as one document; of different texts with one id, the order is fixed but arbitrary.
     """
-    checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     no_id = F.lit((1 << 63) - 1)
     texts = docs.select(F.coalesce("doc_id", no_id).alias("id"), F.hash(text).bitwiseAND(F.lit((1 << 24) - 1)).alias("text_hash"), text.alias("text"))
@@ -271,7 +270,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         "partly", F.min("content").over(surroundings) != F.max("content").over(surroundings)
     )
     marks = seen.select("id", *_unpacked(), "anchor", "later", "partly").withColumn("whole", F.col("again") | F.col("later"))
-    marks = marks.where("whole or partly").select("id", "text_hash", "low", "high", "anchor", "whole").checkpoint()
+    marks = marks.where("whole or partly").select("id", "text_hash", "low", "high", F.expr("if(whole, NULL, anchor)").alias("anchor"), "whole")
+    path = scratch_path(docs.sparkSession, "stretches")
+    marks.write.parquet(path)
+    marks = docs.sparkSession.read.parquet(path)
 
     key = ["id", "text_hash"]
     open_ = marks.where("not whole").groupBy(*key).agg(F.collect_set(F.struct("low", "high", "anchor")).alias("s"))
