@@ -8,8 +8,8 @@ documents part quickly, while similar ones stay together in most trees.
 Inside the nodes few pairs need comparing. First each entry is compared with its node's hub, the
 one most like all others there; the links found join entries to groups. Nodes that branch do this too, as
 copies of a text that are unlike each other may all part from it further down. Then every entry outside the
-main group of the node in which its path ends is compared with the entries of other groups there. A sketch of 64 bits turns down pairs that
-are far apart, and the full shingle sets decide all others.
+main group of the node in which its path ends is compared with the entries of other groups there. Paths end early where all
+entries are in one group. A sketch of 64 bits turns down pairs that are far apart, and the full shingle sets decide all others.
 """
 
 from __future__ import annotations
@@ -134,34 +134,51 @@ def connected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots.select("id", F.col("id").alias("component")))
 
 
-def _nodes(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(node, entry, size) for the nodes in which the trees end, and for all nodes; single entries are left out."""
-    ended = every = None
+def _held_together(rows: DataFrame, several: str = "size > 1") -> DataFrame:
+    """``rows`` (node, entry, bits, component) of nodes with ``several`` entries, and their ``size``."""
+    about = [F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")]
+    sizes = rows.groupBy("node").agg(*about).where(several).select("node", "size")
+    return rows.join(sizes, "node").checkpoint()
+
+
+def _first_nodes(entries: DataFrame) -> DataFrame:
+    """The nodes at the top of all trees; each entry is a component of its own."""
     first = F.posexplode(F.slice("mins", 1, TREES)).alias("tree", "shingle")
-    rows = entries.select("entry", first).select("entry", F.xxhash64("tree", "shingle").alias("node"))
+    rows = entries.select("entry", "bits", first)
+    return _held_together(rows.select(F.xxhash64("tree", "shingle").alias("node"), "entry", "bits", F.col("entry").alias("component")))
+
+
+def _nodes_below(first: DataFrame, entries: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes in which the trees end, and all nodes below the first ones.
+
+    A node whose entries are in one of ``groups`` (entry, component) already has nothing left to find, and ends its path.
+    """
+    ended = below = None
+    rows = first.drop("size", "component").join(groups, "entry", "left")
+    rows = rows.select("node", "entry", "bits", F.coalesce("component", "entry").alias("component"))
     for level in range(DEPTH):
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        sized = rows.join(sizes, "node").checkpoint()
-        every = sized if every is None else every.unionByName(sized)
+        sized = _held_together(rows, "low < high")
+        if level:
+            below = sized if below is None else below.unionByName(sized)
         small = sized if level == DEPTH - 1 else sized.where(F.col("size") <= SMALL)
-        small = small.select("node", "entry", "size")
         ended = small if ended is None else ended.unionByName(small)
         large = sized.where(F.col("size") > SMALL)
         if large.isEmpty():
             break
         chosen = F.get("mins", F.pmod("node", F.lit(MINS)).cast("int"))
-        rows = large.join(entries.select("entry", "mins"), "entry").select("entry", F.xxhash64("node", chosen).alias("node"))
-    return ended, every.select("node", "entry", "size")
+        rows = large.drop("size").join(entries.select("entry", "mins"), "entry").withColumn("node", F.xxhash64("node", chosen)).drop("mins")
+    return ended.select("node", "entry", "size"), sized.where("false") if below is None else below
 
 
-def _hubs(nodes: DataFrame, entries: DataFrame) -> DataFrame:
-    """(node, a): the smallest entry of a small node, and in a large one the entry closest to the common sketch.
+def _to_hubs(nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node's hub and its other entries.
 
-    Each bit of the common sketch is what most entries have. Edited copies of a text differ from each
+    The hub is the smallest entry of a small node, and in a large one the entry closest to the common sketch,
+    of which each bit is what most entries have. Edited copies of a text differ from each
     other more than from that text, whose sketch is the common one.
     """
     small = nodes.where(F.col("size") <= SMALL).groupBy("node").agg(F.min("entry").alias("a"))
-    large = nodes.where(F.col("size") > SMALL).join(entries.select("entry", "bits"), "entry")
+    large = nodes.where(F.col("size") > SMALL)
     votes = [F.sum(F.getbit("bits", F.lit(i)).cast("int") * 2 - 1).alias(f"v{i}") for i in range(MINS)]
     common = F.lit(0).cast("bigint")
     for i in range(MINS):
@@ -170,7 +187,8 @@ def _hubs(nodes: DataFrame, entries: DataFrame) -> DataFrame:
     sketches = large.groupBy("node").agg(*votes).select("node", common.alias("common"))
     apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("common"))).alias("apart")
     closest = large.join(sketches, "node").select("node", "entry", apart).groupBy("node")
-    return small.unionByName(closest.agg(F.min_by("entry", F.struct("apart", "entry")).alias("a")))
+    hubs = small.unionByName(closest.agg(F.min_by("entry", F.struct("apart", "entry")).alias("a")))
+    return nodes.join(hubs, "node").select("a", F.col("entry").alias("b")).where("a <> b")
 
 
 def _links(pairs: DataFrame, entries: DataFrame, texts: DataFrame, least: int) -> DataFrame:
@@ -230,10 +248,10 @@ def near_duplicate_groups(docs: DataFrame, least: int = 85) -> DataFrame:
         F.min("doc_id").alias("entry"), F.first("bits").alias("bits"), F.first("mins").alias("mins")
     ).checkpoint()
     texts = docs.select(F.col("doc_id").alias("entry"), "text").where("entry is not null")
-    nodes, every = _nodes(entries)
-    to_hubs = every.join(_hubs(every, entries), "node").select("a", F.col("entry").alias("b")).where("a <> b")
-
-    links = _links(to_hubs, entries, texts, least)
+    first = _first_nodes(entries)
+    links = _links(_to_hubs(first), entries, texts, least)
+    nodes, below = _nodes_below(first, entries, connected(links).withColumnRenamed("id", "entry"))
+    links = links.unionByName(_links(_to_hubs(below), entries, texts, least))
     grouped = nodes.join(connected(links).withColumnRenamed("id", "entry"), "entry", "left")
     grouped = grouped.select("node", "entry", "size", F.coalesce("component", "entry").alias("component")).checkpoint()
     sizes = grouped.groupBy("node", "component").agg(F.count(F.lit(1)).alias("members"))
