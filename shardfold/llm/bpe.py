@@ -14,10 +14,12 @@ import os
 import re
 import unicodedata
 from array import array
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +77,10 @@ def encode_run(text: str, encode, leaf: int = LEAF, window: int = WINDOW) -> lis
     return parts[0][2] if parts else []
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class Remembered(dict):
     """A bounded memory: once ``most`` entries are new, those not used since the last time are forgotten."""
 
@@ -109,9 +115,10 @@ class WordEncoder:
         plain |= {"normalizer": None, "added_tokens": [], "padding": None, "truncation": None}
         plain["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         self.piece = Tokenizer.from_str(json.dumps(plain))
-        self.tokens = [b""] * self.whole.get_vocab_size()
+        tokens = [""] * self.whole.get_vocab_size()
         for token, i in self.whole.get_vocab().items():
-            self.tokens[i] = token.encode() + b" "
+            tokens[i] = token
+        self.tokens = pa.array(tokens)
         self.words, self.pieces = Remembered(WORDS), Remembered(PIECES)
 
     def _spans(self, texts: list[str]) -> list[list[tuple[int, int, int]]]:
@@ -124,33 +131,26 @@ class WordEncoder:
         for word in words:
             text = word.decode()
             if len(text) > LEAF:
-                self.words[word] = self._packed([t for t, _, _ in encode_run(text, self._spans)])
+                self.words[word] = _packed(t for t, _, _ in encode_run(text, self._spans))
                 continue
             if text.isascii() and "<|" not in text:
                 found = _ASCII_PIECE.findall(text.lower())
             elif max(text) < "ɐ" and "<|" not in text:
                 found = _PIECE.findall(unicodedata.normalize("NFC", text).lower())
             else:
-                self.words[word] = self._packed(self.whole.encode(text, add_special_tokens=False).ids)
+                self.words[word] = _packed(self.whole.encode(text, add_special_tokens=False).ids)
                 continue
             short.append((word, found))
             pieces.update(found)
         new = self.pieces.recall([p for p in pieces if p not in self.pieces])
         for piece, encoded in zip(new, self.piece.encode_batch_fast(new, add_special_tokens=False)):
-            self.pieces[piece] = self._packed(encoded.ids)
+            self.pieces[piece] = _packed(encoded.ids)
         for word, found in short:
-            if len(found) == 1:
-                self.words[word] = self.pieces[found[0]]
-            else:
-                parts = [self.pieces[p] for p in found]
-                self.words[word] = b"".join([p[0] for p in parts]), b"".join([p[1] for p in parts])
-
-    def _packed(self, ids: list[int]) -> tuple[bytes, bytes]:
-        return array("i", ids).tobytes(), b"".join([self.tokens[t] for t in ids])
+            self.words[word] = b"".join([self.pieces[p] for p in found])
 
-    def encode(self, texts: list[bytes]) -> tuple[list[bytes], list[bytes]]:
-        """Per text its ids as packed 32-bit numbers, and its tokens with a space between."""
-        ids, decoded = [], []
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
+        """The ids of each text."""
+        ids = []
         for text in texts:
             self.words.age()
             self.pieces.age()
@@ -158,10 +158,14 @@ class WordEncoder:
             known = list(map(self.words.get, words))
             if None in known:
                 self._learn(self.words.recall({w for w, k in zip(words, known) if k is None}))
-                known = [k or self.words[w] for w, k in zip(words, known)]
-            ids.append(b"".join([k[0] for k in known]))
-            decoded.append(b"".join([k[1] for k in known])[:-1])
-        return ids, decoded
+                known = [self.words[w] if k is None else k for w, k in zip(words, known)]
+            ids.append(b"".join(known))
+        ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens of each list with a space between."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), " ")
 
 
 def _encoder(definition: str) -> WordEncoder:
@@ -184,13 +188,9 @@ def bpe(text: Column, tokenizer: str) -> Column:
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def encode(texts: pa.Array) -> pa.Array:
         raw = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-        ids, decoded = _encoder(definition).encode(raw)
-        ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(pa.array(ends), values), pa.array(decoded, pa.binary()).cast(pa.string())],
-            ["ids", "decoded"],
-        )
+        encoder = _encoder(definition)
+        ids = encoder.encode(raw)
+        return pa.StructArray.from_arrays([ids, encoder.decode(ids)], ["ids", "decoded"])
 
     return encode(text)
 
