@@ -134,6 +134,22 @@ def connected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots.select("id", F.col("id").alias("component")))
 
 
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (entry, component) after further ``links`` (a, b); entries in no group are one of their own.
+
+    Only links between different groups count, so what is left to connect is small.
+    """
+    for end in "ab":
+        own = groups.toDF(end, f"group_{end}")
+        links = links.join(own, end, "left").withColumn(end, F.coalesce(f"group_{end}", end)).drop(f"group_{end}")
+    links = links.select("a", "b").where("a <> b").distinct().checkpoint()
+    if links.isEmpty():
+        return groups
+    roots = connected(links).toDF("component", "root")
+    every = groups.unionByName(roots.select(F.col("component").alias("entry"), "component")).distinct()
+    return every.join(roots, "component", "left").select("entry", F.coalesce("root", "component").alias("component")).checkpoint()
+
+
 def _held_together(rows: DataFrame, several: str = "size > 1") -> DataFrame:
     """``rows`` (node, entry, bits, component) of nodes with ``several`` entries, and their ``size``."""
     about = [F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")]
@@ -171,13 +187,14 @@ def _nodes_below(first: DataFrame, entries: DataFrame, groups: DataFrame) -> tup
 
 
 def _to_hubs(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each node's hub and its other entries.
+    """Pairs (a, b) of each node's hub and its entries of other components.
 
     The hub is the smallest entry of a small node, and in a large one the entry closest to the common sketch,
     of which each bit is what most entries have. Edited copies of a text differ from each
     other more than from that text, whose sketch is the common one.
     """
-    small = nodes.where(F.col("size") <= SMALL).groupBy("node").agg(F.min("entry").alias("a"))
+    member = F.struct("entry", "component")
+    small = nodes.where(F.col("size") <= SMALL).groupBy("node").agg(F.min(member).alias("hub"))
     large = nodes.where(F.col("size") > SMALL)
     votes = [F.sum(F.getbit("bits", F.lit(i)).cast("int") * 2 - 1).alias(f"v{i}") for i in range(MINS)]
     common = F.lit(0).cast("bigint")
@@ -186,9 +203,9 @@ def _to_hubs(nodes: DataFrame) -> DataFrame:
         common = common.bitwiseOR(F.when(F.col(f"v{i}") > 0, F.lit(bit).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
     sketches = large.groupBy("node").agg(*votes).select("node", common.alias("common"))
     apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("common"))).alias("apart")
-    closest = large.join(sketches, "node").select("node", "entry", apart).groupBy("node")
-    hubs = small.unionByName(closest.agg(F.min_by("entry", F.struct("apart", "entry")).alias("a")))
-    return nodes.join(hubs, "node").select("a", F.col("entry").alias("b")).where("a <> b")
+    closest = large.join(sketches, "node").select("node", "entry", "component", apart).groupBy("node")
+    hubs = small.unionByName(closest.agg(F.min_by(member, F.struct("apart", "entry")).alias("hub")))
+    return nodes.join(hubs, "node").where("component <> hub.component").select("hub.entry", F.col("entry").alias("b")).toDF("a", "b")
 
 
 def _links(pairs: DataFrame, entries: DataFrame, texts: DataFrame, least: int) -> DataFrame:
@@ -250,9 +267,10 @@ def near_duplicate_groups(docs: DataFrame, least: int = 85) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("entry"), "text").where("entry is not null")
     first = _first_nodes(entries)
     links = _links(_to_hubs(first), entries, texts, least)
-    nodes, below = _nodes_below(first, entries, connected(links).withColumnRenamed("id", "entry"))
-    links = links.unionByName(_links(_to_hubs(below), entries, texts, least))
-    grouped = nodes.join(connected(links).withColumnRenamed("id", "entry"), "entry", "left")
+    groups = connected(links).withColumnRenamed("id", "entry")
+    nodes, below = _nodes_below(first, entries, groups)
+    groups = _joined_groups(groups, _links(_to_hubs(below), entries, texts, least))
+    grouped = nodes.join(groups, "entry", "left")
     grouped = grouped.select("node", "entry", "size", F.coalesce("component", "entry").alias("component")).checkpoint()
     sizes = grouped.groupBy("node", "component").agg(F.count(F.lit(1)).alias("members"))
     main = sizes.groupBy("node").agg(
@@ -266,9 +284,9 @@ def near_duplicate_groups(docs: DataFrame, least: int = 85) -> DataFrame:
         F.first("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside")
     )
     pairs = across.unionByName(_rare_pairs(many, entries, texts, least)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = links.unionByName(_links(pairs, entries, texts, least))
+    groups = _joined_groups(groups, _links(pairs, entries, texts, least))
 
-    named = entries.select(*own, "entry").join(connected(links).withColumnRenamed("id", "entry"), "entry", "left")
+    named = entries.select(*own, "entry").join(groups, "entry", "left")
     named = named.select(*own, F.coalesce("component", "entry").alias("component"))
     found = known.select("doc_id", *own).join(named, own, "left")
     alone = F.col("doc_id").isNull() | (F.col("n") == 0)
