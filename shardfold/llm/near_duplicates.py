@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructType
 
 from shardfold.llm.shingles import distinct_by_text, mixed, shingle_hashes
-from shardfold.session import checkpoint_root
+from shardfold.session import checkpoint_root, scratch_path
 
 TREES, DEPTH, SMALL = 12, 7, 16
 #: Minwise shingles of an entry.
@@ -109,6 +109,13 @@ def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(owners)
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written and read again. Their size is then known, so joins with texts need no shuffle of all texts if it is small."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(id, component) for every end of ``edges`` (a, b), the component being its smallest id.
 
@@ -216,7 +223,7 @@ def _links(pairs: DataFrame, entries: DataFrame, texts: DataFrame, least: int) -
     close = (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= far) & (
         100 * F.least("n_a", "n_b") >= least * F.greatest("n_a", "n_b")
     )
-    near = pairs.distinct().join(a, "a").join(b, "b").where(close).select("a", "b").checkpoint()
+    near = _stored(pairs.distinct().join(a, "a").join(b, "b").where(close).select("a", "b"), "near-pairs")
     ends = near.select(F.explode(F.array("a", "b")).alias("entry")).distinct()
     wanted = texts.join(ends, "entry", "left_semi")
     held = near.join(wanted.toDF("a", "text_a"), "a").join(wanted.toDF("b", "text_b"), "b")
@@ -283,6 +290,7 @@ def near_duplicate_groups(docs: DataFrame, least: int = 85) -> DataFrame:
     many = mixed_nodes.where(F.col("size") > SMALL).groupBy("entry").agg(
         F.first("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside")
     )
+    many = _stored(many, "large-nodes")
     pairs = across.unionByName(_rare_pairs(many, entries, texts, least)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     groups = _joined_groups(groups, _links(pairs, entries, texts, least))
 
