@@ -113,7 +113,10 @@ VERIFY_SCHEMA = StructType(
 
 @dataclass
 class Consolidation:
-    """Everything one run needs: sources, registry, manifest, target lake and the run clock."""
+    """Everything one run needs: sources, registry, manifest, target lake and the run clock.
+
+    ``sources`` is a folder of tables, or ``plans.separate.SeparateSources`` for shards and archives stored apart.
+    """
 
     spark: SparkSession
     sources: ParquetFolder
