@@ -72,13 +72,14 @@ class NeighbourModel:
         if not len(good):
             return NeighbourModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), good, 0.5)
         rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-        terms = _damped(counts) * rarity
+        damped = _damped(counts)
+        terms = damped * rarity
         random = np.random.default_rng(7).standard_normal((terms.shape[1], directions + 16)).astype(np.float32)
         for _ in range(4):  # the main directions, by repeated products with the matrix
             random, _ = np.linalg.qr(terms.T @ (terms @ random))
         _, _, main = np.linalg.svd(terms @ random, full_matrices=False)
         projection = (rarity[:, None] * (random @ main[:directions].T)).astype(np.float32)
-        return NeighbourModel(projection, _unit(_damped(counts) @ projection), good.astype(np.float32), float(good.mean()))
+        return NeighbourModel(projection, _unit(damped @ projection), good.astype(np.float32), float(good.mean()))
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Share of good ones among the closest examples, from 0 to 1; without any likeness, the prior."""
@@ -114,9 +115,14 @@ def train(docs: DataFrame, labels: DataFrame, most_examples: int = 3000) -> Neig
     chosen = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most_examples)
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = found.select("doc_id", "quality", _histogram("text").alias("counts")).toPandas().sort_values(["doc_id", "quality"])
-    counts = np.frombuffer(b"".join(map(bytes, rows["counts"])), np.uint32).reshape(len(rows), TERMS)
-    return NeighbourModel.fit(counts.astype(np.float32), rows["quality"].to_numpy())
+    rows = found.select("doc_id", "quality", _histogram("text").alias("counts")).toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
+    counts = np.empty((len(rows), TERMS), np.float32)
+    for row, packed in zip(counts, rows["counts"]):  # one at a time, to hold no more copies of all of them
+        row[:] = np.frombuffer(packed.as_buffer(), np.uint32)
+    good = rows["quality"].to_numpy()
+    del rows
+    return NeighbourModel.fit(counts, good)
 
 
 def quality_score(text: Column, model: NeighbourModel) -> Column:
