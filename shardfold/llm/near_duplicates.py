@@ -215,21 +215,32 @@ def _to_hubs(nodes: DataFrame) -> DataFrame:
     return nodes.join(hubs, "node").where("component <> hub.component").select("hub.entry", F.col("entry").alias("b")).toDF("a", "b")
 
 
-def _links(pairs: DataFrame, entries: DataFrame, texts: DataFrame, least: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose shingle sets are similar enough."""
+def _near(pairs: DataFrame, entries: DataFrame, least: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sizes and sketches allow enough likeness, and how far ``apart`` the sketches are."""
     about = entries.select("entry", "n", "bits")
     a, b = (about.toDF(x, f"n_{x}", f"bits_{x}") for x in "ab")
     far = F.when(F.least("n_a", "n_b") < SMALL_SET, FAR_SMALL).otherwise(FAR)
-    close = (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= far) & (
-        100 * F.least("n_a", "n_b") >= least * F.greatest("n_a", "n_b")
-    )
-    near = _stored(pairs.distinct().join(a, "a").join(b, "b").where(close).select("a", "b"), "near-pairs")
+    apart = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    close = (apart <= far) & (100 * F.least("n_a", "n_b") >= least * F.greatest("n_a", "n_b"))
+    return _stored(pairs.distinct().join(a, "a").join(b, "b").where(close).select("a", "b", apart.alias("apart")), "near-pairs")
+
+
+def _links(near: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """Those of the pairs ``near`` (a, b) whose shingle sets are similar enough."""
     ends = near.select(F.explode(F.array("a", "b")).alias("entry")).distinct()
     wanted = texts.join(ends, "entry", "left_semi")
-    held = near.join(wanted.toDF("a", "text_a"), "a").join(wanted.toDF("b", "text_b"), "b")
+    held = near.select("a", "b").join(wanted.toDF("a", "text_a"), "a").join(wanted.toDF("b", "text_b"), "b")
     return held.where(similar(least)("text_a", "text_b")).select("a", "b").checkpoint()
 
 
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that ``groups`` (entry, component) don't hold together yet."""
+    for end in "ab":
+        pairs = pairs.join(groups.toDF(end, f"group_{end}"), end, "left")
+    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
+    return _stored(pairs.where(apart).select("a", "b"), "pairs-between-groups")
+
+
 def _rare_pairs(members: DataFrame, entries: DataFrame, texts: DataFrame, least: int) -> DataFrame:
     """Pairs (a, b) of different groups among ``members`` (entry, component, outside) that may be similar enough.
 
@@ -273,10 +284,14 @@ def near_duplicate_groups(docs: DataFrame, least: int = 85) -> DataFrame:
     ).checkpoint()
     texts = docs.select(F.col("doc_id").alias("entry"), "text").where("entry is not null")
     first = _first_nodes(entries)
-    links = _links(_to_hubs(first), entries, texts, least)
+    # Each entry is compared with the likeliest of its hubs first; most of the others are then in its group already.
+    to_hubs = _near(_to_hubs(first), entries, least)
+    likeliest = to_hubs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
+    links = _links(_stored(likeliest, "likeliest-hubs"), texts, least)
     groups = connected(links).withColumnRenamed("id", "entry")
     nodes, below = _nodes_below(first, entries, groups)
-    groups = _joined_groups(groups, _links(_to_hubs(below), entries, texts, least))
+    others = to_hubs.select("a", "b").unionByName(_near(_to_hubs(below), entries, least).select("a", "b")).distinct()
+    groups = _joined_groups(groups, _links(_between_groups(others, groups), texts, least))
     grouped = nodes.join(groups, "entry", "left")
     grouped = grouped.select("node", "entry", "size", F.coalesce("component", "entry").alias("component")).checkpoint()
     sizes = grouped.groupBy("node", "component").agg(F.count(F.lit(1)).alias("members"))
@@ -292,7 +307,7 @@ def near_duplicate_groups(docs: DataFrame, least: int = 85) -> DataFrame:
     )
     many = _stored(many, "large-nodes")
     pairs = across.unionByName(_rare_pairs(many, entries, texts, least)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    groups = _joined_groups(groups, _links(pairs, entries, texts, least))
+    groups = _joined_groups(groups, _links(_near(pairs, entries, least), texts, least))
 
     named = entries.select(*own, "entry").join(groups, "entry", "left")
     named = named.select(*own, F.coalesce("component", "entry").alias("component"))
