@@ -158,13 +158,16 @@ def cycled_weights(sources: DataFrame, cycle: tuple[int, ...] = (5, 2, 1)) -> Da
 
 
 def mix(docs: DataFrame, weights: DataFrame, most_copies: int = MOST_COPIES, seed: int = 17) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as the mix takes it, with its own columns."""
-    size = word_total(F.col("text"))
-    taken = copies_to_take(docs.select("doc_id", "source", size.alias("size")), weights, most_copies, seed)
-    taken = taken.select(F.struct("doc_id", "source", "size").alias("__unit"), "copies").where("copies > 0")
-    keyed = docs.withColumn("__key", F.struct("doc_id", "source", size.alias("size")))
-    again = keyed.join(taken, F.col("__key").eqNullSafe(F.col("__unit")))
-    return again.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """The mixed corpus: each row of ``docs`` as often as the mix takes it, with its own columns, whatever their names.
+
+    Repeated rows are taken equally often. An empty or NULL text has no words and is taken once.
+    """
+    unit = F.struct("doc_id", "source", word_total(F.col("text")).alias("size")).alias("unit")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), unit)
+    taken = copies_to_take(rows.select("unit.*"), weights, most_copies, seed).where("copies > 0")
+    taken = taken.select(F.struct("doc_id", "source", "size").alias("taken"), "copies")
+    again = rows.join(taken, F.col("unit").eqNullSafe(F.col("taken")))
+    return again.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:

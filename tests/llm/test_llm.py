@@ -203,6 +203,55 @@ def test_url_rules_and_model(spark):
     assert url_filter.judge_urls(frame.limit(0)).count() == 0
 
 
+def test_url_models_match_plain_counting(spark):
+    taught = [("http://good.org/über/page", 2, 0), ("http://bad.net/buy", 0, 1), ("http://good.org/page", 1, 1), ("http://new.io/ü", 0, 0)]
+    frame = spark.createDataFrame(taught, "url string, allowed bigint, blocked bigint")
+    size = url_filter.CONTEXT
+    after = [defaultdict(Counter), defaultdict(Counter)]
+    for url, *times in taught:
+        padded = url_filter.START * size + url
+        for counts, n in zip(after, times):
+            for i in range(size, len(padded) if n else 0):
+                for back in range(size + 1):
+                    counts[padded[i - back : i]][padded[i]] += n
+
+    def ratio(run: str) -> float:
+        p = [url_filter.UNSEEN] * 2
+        for back in range(size + 1):
+            for kind, counts in enumerate(after):
+                seen = counts.get(run[size - back : size], Counter())
+                kinds = max(len(seen), 1)
+                p[kind] = (seen[run[size]] + kinds * p[kind]) / (seen.total() + kinds)
+        return float(np.log(p[0]) - np.log(p[1]))
+
+    found = {r.run: r.ratio / url_filter.SCALE for r in url_filter.log_ratios(frame).collect()}
+    padded = [url_filter.START * size + url for url, *_ in taught]
+    assert set(found) == {p[i - size : i + 1] for p in padded for i in range(size, len(p))}
+    assert all(abs(value - ratio(run)) < 2e-6 for run, value in found.items())
+
+
+def test_urls_without_a_rule_follow_those_they_resemble(spark):
+    names = ["apple", "berry", "cedar", "daisy", "elder", "fennel"]
+    urls = [f"http://{n}.org/fr/garden/{n}" for n in names] + [f"http://{n}.net/casino/{n}" for n in names]
+    urls += ["http://grape.io/garden/grape", "http://grape.io/casino/grape"]
+    found = url_filter.judge_urls(spark.createDataFrame([(u, "mine") for u in urls], "url string, ruled string"))
+    assert found.columns == ["url", "ruled", "host", "path", "rule", "score", "verdict"]
+    by_url = {r.url: r for r in found.collect()}
+    assert (by_url[urls[-2]].verdict, by_url[urls[-1]].verdict) == ("allow", "block") and by_url[urls[0]].ruled == "mine"
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    rows = spark.createDataFrame(
+        [(i, "s", prose(i, 60), "mine") for i in range(9)] + [(None, None, None, None)], "doc_id bigint, source string, text string, extra string"
+    )
+    for name in ("copies", "size", "unit", "row", "target"):
+        named = rows.withColumnRenamed("extra", name)
+        mixed = mixing.mix(named, mixing.cycled_weights(named))
+        assert mixed.columns == named.columns and {r[name] for r in mixed.collect()} <= {"mine", None}
+    named = rows.withColumnRenamed("source", "host").withColumnRenamed("extra", "shared_words")
+    assert {r.shared_words for r in line_rules.quality_rules(named).collect()} == {"mine", None}
+
+
 def test_arc_to_warc_round_trip(spark, tmp_path):
     bodies = {1: "<p>é\r\n\r\nWARC/1.1</p>\n", 2: "", 3: "<p>é\r\n\r\nWARC/1.1</p>\n", 4: "end\r\n", 5: ""}
     records = []
