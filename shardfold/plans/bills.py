@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfold.functions.temporal import month_partition
+from shardfold.functions.temporal import month_partition, version_key
 from shardfold.operators import dedup, history
 from shardfold.operators.combine import LIVE, ORIGIN_COL
+from shardfold.operators.validity import with_valid_version
 from shardfold.plans.reports import folder, spec_of, staging_of
 
 BILL = ("locno", "owner_no", "bill_no")
@@ -66,3 +67,25 @@ def monthly_adjustment_report(spark: SparkSession, root: str) -> DataFrame:
     return bills.join(heads, same, "left").groupBy("partition_date", "locno", "adj_type").agg(
         F.sum("lines").alias("lines"), F.sum("gained").alias("gained_qty"), F.sum("lost").alias("lost_qty")
     )
+
+
+def lines_with_valid_header(spark: SparkSession, root: str) -> DataFrame:
+    """Every adjustment line, live or archived, with the status its bill's header had when the line was last edited.
+
+    ``header`` is `valid`, `later` if all of the bill's headers are newer than the line, or `missing` if it has none.
+    """
+    src = folder(spark, root)
+    lines, heads = staging_of(src, "adj_dtl"), staging_of(src, "adj_head")
+    lines = lines.select(
+        *spec_of(src, "adj_dtl").keys, "adj_qty", "edittm", ORIGIN_COL,
+        F.struct("locno", "owner_no", F.col("stockadj_no").alias("bill_no")).alias("record"), version_key(lines, "edittm").alias("at"),
+    )
+    heads = heads.select(
+        F.struct("locno", "owner_no", F.col("adj_no").alias("bill_no")).alias("record"),
+        version_key(heads, "edittm").alias("at"), F.struct(ORIGIN_COL, "status").alias("value"),
+    )
+    header = F.when(F.col("valid").isNotNull(), "valid").when(F.col("known"), "later").otherwise("missing")
+    return with_valid_version(lines, heads).select(
+        *[c for c in lines.columns if c not in ("record", "at")], header.alias("header"),
+        F.col("valid.at").alias("header_from"), F.col("valid.value.status").alias("header_status"),
+    )
