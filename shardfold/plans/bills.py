@@ -14,6 +14,7 @@ from shardfold.operators import dedup, history
 from shardfold.operators.combine import LIVE, ORIGIN_COL
 from shardfold.operators.validity import with_valid_version
 from shardfold.plans.reports import folder, spec_of, staging_of
+from shardfold.sources.registry import TableSpec
 
 BILL = ("locno", "owner_no", "bill_no")
 
@@ -44,21 +45,15 @@ def incomplete_bills(spark: SparkSession, root: str) -> DataFrame:
     return bills.withColumn("problem", problem).where("problem is not null").select(*BILL, "problem", "lines", "live")
 
 
-def monthly_adjustment_report(spark: SparkSession, root: str) -> DataFrame:
-    """Stock gained and lost per month, warehouse and adjustment type, from current lines and headers.
+def monthly_totals(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """Lines, stock gained and stock lost per month, warehouse and type, of current lines and headers.
 
-    Types are compared trimmed and in upper case; lines without a header have type NULL. Lines are
-    added up per bill first, so the join with the headers carries one row per bill and month.
+    ``lines`` has its month in ``partition_date``. Lines are added up per bill first, so the join with
+    the headers carries one row per bill and month. Lines without a header have type NULL.
     """
-    src = folder(spark, root)
-    heads = staging_of(src, "adj_head").withColumn("adj_type", F.upper(F.trim("adj_type")))
-    spec = spec_of(src, "adj_head")
-    heads = dedup.latest_per_key(heads, spec.keys, spec.version_col, tie_breakers=["adj_type"])
     heads = heads.select(F.col("locno").alias("h_locno"), F.col("owner_no").alias("h_owner"), "adj_no", "adj_type")
-    spec = spec_of(src, "adj_dtl")
-    lines = dedup.latest_per_key(staging_of(src, "adj_dtl"), spec.keys, spec.version_col, tie_breakers=["adj_qty"])
     quantity = F.col("adj_qty").cast("bigint")
-    bills = lines.groupBy(month_partition(lines, spec.version_col).alias("partition_date"), "locno", "owner_no", "stockadj_no").agg(
+    bills = lines.groupBy("partition_date", "locno", "owner_no", "stockadj_no").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.greatest(quantity, F.lit(0))).alias("gained"),
         F.sum(F.when(quantity < 0, quantity).otherwise(0)).alias("lost"),
@@ -69,6 +64,28 @@ def monthly_adjustment_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def current_lines(staged: DataFrame, spec: TableSpec) -> DataFrame:
+    """What the monthly report needs of each line's latest version; of tied ones the greatest quantity counts."""
+    lines = dedup.latest_per_key(staged, spec.keys, spec.version_col, tie_breakers=["adj_qty"])
+    month = month_partition(lines, spec.version_col).alias("partition_date")
+    return lines.select(*spec.keys, "adj_qty", spec.version_col, ORIGIN_COL, month)
+
+
+def current_heads(staged: DataFrame, spec: TableSpec) -> DataFrame:
+    """What the monthly report needs of each header's latest version: its type, trimmed and in upper case."""
+    heads = staged.withColumn("adj_type", F.upper(F.trim("adj_type")))
+    heads = dedup.latest_per_key(heads, spec.keys, spec.version_col, tie_breakers=["adj_type"])
+    month = month_partition(heads, spec.version_col).alias("partition_date")
+    return heads.select(*spec.keys, "adj_type", spec.version_col, ORIGIN_COL, month)
+
+
+def monthly_adjustment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stock gained and lost per month, warehouse and adjustment type, from current lines and headers."""
+    src = folder(spark, root)
+    lines = current_lines(staging_of(src, "adj_dtl"), spec_of(src, "adj_dtl"))
+    return monthly_totals(lines, current_heads(staging_of(src, "adj_head"), spec_of(src, "adj_head")))
+
+
 def lines_with_valid_header(spark: SparkSession, root: str) -> DataFrame:
     """Every adjustment line, live or archived, with the status its bill's header had when the line was last edited.
 

@@ -60,20 +60,27 @@ def merge_into_ods(
         raise ValueError("a merge needs key columns and a version column")
     if lake.current_version(name) is None:
         raise ValueError(f"{name} has never been published; cleanse it once before merging into it")
+    columns = lake.read(name).columns
+    order_cols = [c for c in columns if c not in (*spec.keys, spec.version_col, ORIGIN_COL, "ods_update_time")]
+    incoming = to_ods(new_rows, spec, run_ts).select(*columns)
+    return merge_rows(lake, name, incoming, spec, ["ods_update_time", *order_cols], run_key=run_key, properties=properties)
+
+
+def merge_rows(lake: Lake, name: str, incoming: DataFrame, spec: TableSpec, tie_breakers: Sequence[str], **options: object) -> str:
+    """Upsert ``incoming``, which has the columns of month-partitioned table ``name`` and one row per key.
+
+    Of rows with the same version and origin, the one with the greatest ``tie_breakers`` stays. ``options`` are those of
+    :meth:`Lake.publish`.
+    """
     existing = lake.read(name)
-    incoming = to_ods(new_rows, spec, run_ts).select(*existing.columns).checkpoint()
+    incoming = incoming.checkpoint()
     held = existing.select(*spec.keys, PARTITION_COL)
     replaced = held.join(incoming, key_match(held, incoming, spec.keys), "left_semi")
     months = replaced.select(PARTITION_COL).union(incoming.select(PARTITION_COL)).distinct()
     affected = {r[PARTITION_COL] for r in months.collect()}
-    order_cols = [c for c in existing.columns if c not in (*spec.keys, spec.version_col, ORIGIN_COL, "ods_update_time")]
-    rewritten = latest_per_key(
-        existing.where(F.col(PARTITION_COL).isin(sorted(affected))).unionByName(incoming),
-        spec.keys,
-        spec.version_col,
-        tie_breakers=["ods_update_time", *order_cols],
-    )
-    return lake.replace_partitions(name, rewritten, affected, PARTITION_COL, run_key=run_key, properties=properties)
+    rows = existing.where(F.col(PARTITION_COL).isin(sorted(affected))).unionByName(incoming)
+    rewritten = latest_per_key(rows, spec.keys, spec.version_col, tie_breakers=tie_breakers)
+    return lake.replace_partitions(name, rewritten, affected, PARTITION_COL, **options)
 
 
 def current_watermark(lake: Lake, table: str, initial: TimeLike, ledger: str = "watermarks") -> dt.datetime:

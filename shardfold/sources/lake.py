@@ -55,7 +55,7 @@ class Lake:
         self.spark = spark
         self.database = _ident(database)
         self.listener = listener
-        self._written: set[str] = set()  # versions begun by this object, finished or not
+        self._written: dict[str, None] = {}  # versions begun by this object, finished or not, oldest first
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
 
@@ -217,7 +217,7 @@ class Lake:
         writer = out.write.format("parquet").mode("errorifexists").option("path", f"{self.location()}/{version}")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        self._written.add(version)
+        self._written[version] = None
         self._emit("write_started", name)
         writer.saveAsTable(self.qualified(version))
         if before_swap is not None:
@@ -252,15 +252,24 @@ class Lake:
 
         return self.publish(name, df, partition_by=[partition_col], before_swap=attach, **options)
 
-    def remove_superseded(self, name: str) -> list[str]:
+    def restore(self, name: str, version: str) -> None:
+        """Point ``name`` back at a stored version of it."""
+        if self.current_version(name) != version:
+            self._swap(name, version)
+
+    def remove_superseded(self, name: str, keep: int = 0) -> list[str]:
         """Drop the versions of ``name`` that this object wrote and replaced, and delete files only they use.
 
         Versions of earlier runs stay, as do files that a kept version reads. Queries that began
-        before the last publish may still be reading the old files, so call this once they are over.
+        before the last publish may still be reading the old files, so call this once they are over, or
+        ``keep`` as many of the newest superseded versions as are published while a query runs.
         Returns the folders deleted.
         """
         current = self.current_version(name)
-        old = sorted(v for v in self._written if v.startswith(f"{_ident(name)}__v".lower()) and v != current)
+        old = [v for v in self._written if v.startswith(f"{_ident(name)}__v".lower()) and v != current]
+        old = old[: max(len(old) - keep, 0)]
+        if not old:
+            return []
         for version in old:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(version)}")
         unused = [r["folder"] for r in self.unused_folders(name).collect()]
@@ -268,7 +277,8 @@ class Lake:
         for folder in gone:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.spark._jvm.java.net.URI(folder))
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-        self._written.difference_update(old)
+        for version in old:
+            del self._written[version]
         return gone
 
     def append(self, name: str, df: DataFrame) -> None:
