@@ -243,8 +243,8 @@ def pull_resumable(ctx: Consolidation) -> DataFrame:
     return ctx.spark.createDataFrame(for_each_table(ctx, pull), RESUMABLE_SCHEMA)
 
 
-def to_ods(df: DataFrame, spec: TableSpec, run_ts: dt.datetime) -> DataFrame:
-    """The cleanse transform: keep rows by the key rule, stamp the load time, derive the month."""
+def to_ods(df: DataFrame, spec: TableSpec, run_ts: dt.datetime | None) -> DataFrame:
+    """The cleanse transform: keep rows by the key rule, stamp the load time (now, if None), derive the month."""
     missing = [c for c in (*spec.keys, *([spec.version_col] if spec.version_col else [])) if c not in df.columns]
     if missing:
         raise ValueError(f"{spec.name}: unknown key or version column(s) {missing}")

@@ -23,7 +23,7 @@ import time
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfold.session import scratch_path
@@ -41,6 +41,11 @@ def _ident(name: str) -> str:
     return name
 
 
+def _folder() -> Column:
+    """The folder of the file a row is read from."""
+    return F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+
+
 def _key(run_key: str | None) -> str:
     """The run key as it appears in version names; the catalog stores names in lower case."""
     if run_key is None:
@@ -141,11 +146,10 @@ class Lake:
 
         Run it after dropping superseded versions, while nothing is being published.
         """
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-        unused = files.load(f"{self.location()}/{_ident(name).lower()}__v*").select(folder).distinct()
+        unused = files.load(f"{self.location()}/{_ident(name).lower()}__v*").select(_folder()).distinct()
         for version in self.versions(name):
-            unused = unused.join(self.spark.table(self.qualified(version)).select(folder).distinct(), "folder", "left_anti")
+            unused = unused.join(self.spark.table(self.qualified(version)).select(_folder()).distinct(), "folder", "left_anti")
         return unused
 
     # -- writing --------------------------------------------------------------------------------
@@ -277,8 +281,10 @@ class Lake:
         for folder in gone:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.spark._jvm.java.net.URI(folder))
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        used = [r["folder"] for v in self.versions(name) for r in self.spark.table(self.qualified(v)).select(_folder()).distinct().collect()]
         for version in old:
-            del self._written[version]
+            if not any(f"/{version}" in folder for folder in used):
+                del self._written[version]
         return gone
 
     def append(self, name: str, df: DataFrame) -> None:
