@@ -187,18 +187,25 @@ def _repeats(data: np.ndarray, starts: np.ndarray, known: np.ndarray) -> tuple[n
 
 
 def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans (id, text_hash, low, high) of repeated bytes among stretches (id, text_hash, low, content) in order."""
-    known = np.zeros(0, np.uint64)
+    """Spans (id, text_hash, low, high) of repeated bytes among stretches (id, text_hash, low, content, anchor).
+
+    They come anchor by anchor, each in order. Equal strings share their anchor, so what is remembered of earlier
+    shards are the strings of the one anchor that goes on in the next.
+    """
+    known, last_anchor = np.zeros(0, np.uint64), None
 
     def spans(rows: list) -> pa.RecordBatch:
-        nonlocal known
+        nonlocal known, last_anchor
         sizes = np.array([len(r[3]) for r in rows])
         begins = np.concatenate([[0], np.cumsum(sizes)])
         data = np.frombuffer(b"".join([r[3] for r in rows]), np.uint8)
         owner = np.repeat(np.arange(len(rows)), sizes - LENGTH + 1)
         starts = np.arange(len(owner)) + (LENGTH - 1) * owner
         found, hashes = _repeats(data, starts, known)
-        known = np.union1d(known, hashes)
+        anchors = np.array([r[4] for r in rows])
+        new_strings = hashes[(anchors[owner] == anchors[-1]) & ~found]
+        known = np.union1d(known, new_strings) if last_anchor == anchors[-1] else np.sort(new_strings)
+        last_anchor = anchors[-1]
         starts, owner = starts[found], owner[found]
         new = np.ones(len(starts), bool)
         new[1:] = (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1])
@@ -279,7 +286,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     open_ = marks.where("not whole").groupBy(*key).agg(F.collect_set(F.struct("low", "high", "anchor")).alias("s"))
     cut = texts.join(open_, key).dropDuplicates(key).select(*key, "text", F.inline("s"))
     strings = cut.select(*key, "low", _part("text", "low", "high").alias("content"), "anchor")
-    dealt = strings.repartition("anchor").sortWithinPartitions("id", "text_hash", "low").drop("anchor")
+    dealt = strings.repartition("anchor").sortWithinPartitions("anchor", "id", "text_hash", "low")
     spans = marks.where("whole").select(*key, "low", "high").unionByName(
         dealt.mapInArrow(_shard_rows, "id bigint, text_hash int, low int, high int")
     )

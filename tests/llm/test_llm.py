@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -96,6 +97,23 @@ def test_repeated_passages_match_a_scan_of_every_string(docs, rows):
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in found} == want
 
 
+def test_shards_remember_the_strings_of_one_passage_only(monkeypatch):
+    rng, remembered, repeats = random.Random(5), [], repeated_passages._repeats
+    made = [(2 * i, 0, 0, rng.randbytes(150), i // 4) for i in range(80)]
+    made = sorted([*made, (1000, 0, 7, made[36][3], 9)], key=lambda r: (r[4], r[0]))
+
+    def watched(data, starts, known):
+        remembered.append(len(known))
+        return repeats(data, starts, known)
+
+    monkeypatch.setattr(repeated_passages, "SHARD", 300)
+    monkeypatch.setattr(repeated_passages, "_repeats", watched)
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made)], ["id", "text_hash", "low", "content", "anchor"])
+    found = [tuple(r.values()) for b in repeated_passages._shard_rows(iter([batch])) for r in b.to_pylist()]
+    assert found == [(1000, 0, 7, 57)]
+    assert len(remembered) > 20 and max(remembered) <= 5 * 51
+
+
 def test_suffix_array_and_common_prefixes():
     for text in (b"banana", b"aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", bytes(random.Random(3).choices(b"ab", k=500)), b"x"):
         order = repeated_passages.suffix_array(np.frombuffer(text, np.uint8))
