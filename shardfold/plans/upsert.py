@@ -74,8 +74,9 @@ def merge_rows(lake: Lake, name: str, incoming: DataFrame, spec: TableSpec, tie_
     """
     existing = lake.read(name)
     incoming = incoming.checkpoint()
-    held = existing.select(*spec.keys, PARTITION_COL)
-    replaced = held.join(incoming, key_match(held, incoming, spec.keys), "left_semi")
+    # Hashes are smaller to shuffle than keys; two keys with one hash only get a month rewritten that could have stayed.
+    key_hash = F.xxhash64(*[F.col(k).cast(existing.schema[k].dataType) for k in spec.keys]).alias("key_hash")
+    replaced = existing.select(key_hash, PARTITION_COL).join(incoming.select(key_hash), "key_hash", "left_semi")
     months = replaced.select(PARTITION_COL).union(incoming.select(PARTITION_COL)).distinct()
     affected = {r[PARTITION_COL] for r in months.collect()}
     rows = existing.where(F.col(PARTITION_COL).isin(sorted(affected))).unionByName(incoming)
