@@ -13,11 +13,13 @@ Sinks:
   A batch replayed after a restart recomputes the same rows from the same saved state, so a
   second copy changes nothing: the current table is the newest emitted row per key, read with
   :func:`read_keyed_changes`. Its size follows the number of changes, not of input rows.
+  ``stores`` says over how many state stores the keys are spread (see :func:`state_stores`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from shardfold.functions.text import java_split_spaces
 from shardfold.operators.combine import LIVE, tag_provenance
 
 BATCH_COL = "batch_id"
+#: Rows that one state store is planned for; saving a store takes about as long as updating so many.
+STORE_ROWS = 25_000
 
 
 def file_stream(
@@ -41,6 +45,26 @@ def file_stream(
     return reader.load(path)
 
 
+def stores_for(spark: SparkSession, rows: int) -> int:
+    """State stores for a stream that is expected to bring ``rows`` rows in all: at most one per shuffle partition."""
+    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // STORE_ROWS)))
+
+
+@contextmanager
+def state_stores(spark: SparkSession, stores: int | None) -> Iterator[None]:
+    """Queries started inside spread their state over ``stores`` stores; None means one per shuffle partition.
+
+    Every batch saves every store, however little changed in it. A checkpoint keeps the number it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, stores or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -66,13 +90,14 @@ def _keyed_sink(sink_path: str):
     return write
 
 
-def _start_keyed(updates: DataFrame, sink_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start_keyed(updates: DataFrame, sink_path: str, checkpoint: str, available_now: bool, stores: int | None) -> StreamingQuery:
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_keyed_sink(sink_path))
     )
-    return _run(writer, available_now)
+    with state_stores(updates.sparkSession, stores):
+        return _run(writer, available_now)
 
 
 def read_keyed_changes(spark: SparkSession, sink_path: str, keys: Sequence[str]) -> DataFrame:
@@ -92,6 +117,7 @@ def latest_per_key_stream(
     *,
     default_version: TimeLike = DEFAULT_VERSION,
     available_now: bool = True,
+    stores: int | None = None,
 ) -> StreamingQuery:
     """Keep the newest row per key as rows arrive; a late, older edit never replaces a newer one.
 
@@ -102,23 +128,29 @@ def latest_per_key_stream(
     best = F.max(F.struct(version_key(stream, version_col, default_version).alias("__v"), *[F.col(f"`{c}`") for c in others]))
     updates = stream.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(best.alias("__best"))
     flat = updates.select(*keys, *[F.col(f"__best.`{c}`").alias(c) for c in others])
-    return _start_keyed(flat, sink_path, checkpoint, available_now)
+    return _start_keyed(flat, sink_path, checkpoint, available_now, stores)
 
 
 def row_counts_stream(
-    stream: DataFrame, version_col: str, sink_path: str, checkpoint: str, *, available_now: bool = True
+    stream: DataFrame, version_col: str, sink_path: str, checkpoint: str, *, available_now: bool = True, stores: int | None = None
 ) -> StreamingQuery:
     """Running row counts per month partition (``yyyyMM`` of the version, NULL to 201701); nothing is dropped as late."""
     counts = stream.groupBy(month_partition(stream, version_col).alias("partition_date")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    return _start_keyed(counts, sink_path, checkpoint, available_now)
+    return _start_keyed(counts, sink_path, checkpoint, available_now, stores)
 
 
 def word_count_stream(
-    stream: DataFrame, sink_path: str, checkpoint: str, line_col: str = "line", *, available_now: bool = True
+    stream: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    line_col: str = "line",
+    *,
+    available_now: bool = True,
+    stores: int | None = None,
 ) -> StreamingQuery:
     """Running counts of space-separated tokens, with the same token rules as the batch word count."""
     words = stream.select(F.explode(java_split_spaces(F.col(line_col))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start_keyed(counts, sink_path, checkpoint, available_now)
+    return _start_keyed(counts, sink_path, checkpoint, available_now, stores)

@@ -42,3 +42,17 @@ def test_latest_per_key_ignores_late_older_edits(spark):
     _run(jobs.latest_per_key_stream(jobs.file_stream(spark, inbox, schema), ["k"], "edittm", sink, ckpt))
     got = sorted((tuple(r) for r in jobs.read_keyed_changes(spark, sink, ["k"]).collect()), key=repr)
     assert got == sorted([("a", D(2019, 5, 1), "new"), (None, D(2017, 6, 1), "mid")], key=repr)
+
+
+def test_state_is_spread_over_the_stores_asked_for(spark):
+    inbox, sink, ckpt = (scratch_path(spark, p) for p in ("t-inbox", "t-sink", "t-ckpt"))
+    schema, tasks = spark.createDataFrame([], SCHEMA).schema, spark.conf.get("spark.sql.shuffle.partitions")
+    assert jobs.stores_for(spark, 0) == 1 and jobs.stores_for(spark, jobs.STORE_ROWS + 1) == 2
+    assert jobs.stores_for(spark, 10**9) == int(tasks)
+    for rows in ([("a", None, "x y")], [("b", None, "y")]):
+        _deliver(spark, inbox, rows)
+        query = jobs.word_count_stream(jobs.file_stream(spark, inbox, schema), sink, ckpt, "v", stores=2)
+        _run(query)
+        assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == tasks
+    assert {r.word: r.n for r in jobs.read_keyed_changes(spark, sink, ["word"]).collect()} == {"x": 1, "y": 2}
