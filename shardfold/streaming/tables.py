@@ -17,6 +17,7 @@ from shardfold.plans.jobs import to_ods
 from shardfold.plans.upsert import PARTITION_COL, key_match, merge_rows
 from shardfold.sources.lake import Lake
 from shardfold.sources.registry import TableSpec
+from shardfold.streaming.jobs import state_stores
 
 BILL = ("locno", "owner_no", "bill_no")
 
@@ -45,13 +46,21 @@ def stream_into_ods(
 
 
 def stream_incomplete_bills(
-    lake: Lake, name: str, heads: DataFrame, lines: DataFrame, checkpoint: str, *, keep: int = 2, available_now: bool = True
+    lake: Lake,
+    name: str,
+    heads: DataFrame,
+    lines: DataFrame,
+    checkpoint: str,
+    *,
+    keep: int = 2,
+    available_now: bool = True,
+    stores: int | None = None,
 ) -> StreamingQuery:
     """Keep in ``name`` the bills of which only headers or only lines have arrived so far.
 
     A bill leaves when its other side arrives, however late, and never returns. State holds one row per bill: which
     sides were seen, and the earliest edit time. The table has ``locno``, ``owner_no``, ``bill_no``, ``problem``
-    (`no_header` or `no_lines`) and ``since``.
+    (`no_header` or `no_lines`) and ``since``. State is spread over ``stores`` stores, by default one per shuffle partition.
     """
 
     def seen(side: DataFrame, number: str, is_head: bool) -> DataFrame:
@@ -74,4 +83,5 @@ def stream_incomplete_bills(
         lake.publish(name, rows)
         lake.remove_superseded(name, keep)
 
-    return _start(bills, "update", load, checkpoint, available_now)
+    with state_stores(bills.sparkSession, stores):
+        return _start(bills, "update", load, checkpoint, available_now)
