@@ -181,3 +181,15 @@ def test_dropping_a_superseded_version_keeps_every_current_row(spark):
     assert {(r.k, r.v) for r in lake.read("ods").collect()} == {("a", D(2018, 1, 9)), ("b", D(2018, 2, 5))}
     unused = [r.folder for r in lake.unused_folders("ods").collect()]
     assert len(unused) == 1 and unused[0].endswith(f"{first}/partition_date=201801")
+
+
+def test_removing_superseded_versions_needs_no_search_through_all_files(spark, monkeypatch):
+    lake = Lake.scratch(spark, "t_clear")
+    months = spark.range(4).selectExpr("id", "cast(id % 2 as string) as month")
+    first = lake.publish("t", months, partition_by=["month"])
+    lake.replace_partitions("t", months.where("month = 0"), ["0"], "month")
+    with monkeypatch.context() as patch:
+        patch.setattr(Lake, "unused_folders", None)
+        gone = lake.remove_superseded("t")
+    assert len(gone) == 1 and gone[0].endswith(f"{first}/month=0")
+    assert lake.read("t").count() == 4 and lake.unused_folders("t").isEmpty()
