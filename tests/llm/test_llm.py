@@ -172,6 +172,19 @@ def test_lines_are_judged_by_their_share_of_any_host(spark):
     assert gone == {0: 5, 1: 5, 2: 5, 3: 5, 30: 60, 31: 60, 32: 60}
 
 
+def test_rules_judge_the_text_left(spark):
+    shared = "read more on our pages and subscribe to the letter today"
+    refrain = "\n".join(["one two three four five"] * 6)
+    # Made-up pages: 55 own words, 45 own words, and a page of which only repetitions are left.
+    texts = {0: prose(1, 55), 1: prose(2, 45), 2: refrain + "\n" + prose(3, 21)}
+    rows = [(i, "h", f"{shared}\n{text}") for i, text in texts.items()]
+    tail = prose(4, 40)
+    rows += [(10 + i, "h", f"{shared}\n{tail}\n{prose(20 + i, 60)}") for i in range(3)] + [(20, "h", f"{tail}\n{refrain}\n{refrain}")]
+    found = {r.doc_id: r for r in line_rules.quality_rules(spark.createDataFrame(rows, "doc_id bigint, host string, text string")).collect()}
+    assert {i: r.kept for i, r in found.items()} == {0: True, 1: False, 2: False, 10: True, 11: True, 12: True, 20: False}
+    assert not found[1].base_failed and found[1].words_left == 45 and found[0].text_left == texts[0]
+
+
 def test_repeated_windows(spark):
     texts = ["a b c a b c", "a a a a a", "a b c d", "x y z q x y z x y z", "", "a b"]
     frame = spark.createDataFrame([(t,) for t in texts], "text string")
