@@ -132,9 +132,12 @@ def latest_per_key_stream(
 
 
 def row_counts_stream(
-    stream: DataFrame, version_col: str, sink_path: str, checkpoint: str, *, available_now: bool = True, stores: int | None = None
+    stream: DataFrame, version_col: str, sink_path: str, checkpoint: str, *, available_now: bool = True, stores: int | None = 1
 ) -> StreamingQuery:
-    """Running row counts per month partition (``yyyyMM`` of the version, NULL to 201701); nothing is dropped as late."""
+    """Running row counts per month partition (``yyyyMM`` of the version, NULL to 201701); nothing is dropped as late.
+
+    Tasks count their own rows first, and months are few, so one store holds the state of any number of rows.
+    """
     counts = stream.groupBy(month_partition(stream, version_col).alias("partition_date")).agg(
         F.count(F.lit(1)).alias("rows")
     )

@@ -56,3 +56,12 @@ def test_state_is_spread_over_the_stores_asked_for(spark):
         assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == tasks
     assert {r.word: r.n for r in jobs.read_keyed_changes(spark, sink, ["word"]).collect()} == {"x": 1, "y": 2}
+
+
+def test_months_are_counted_in_one_store(spark):
+    inbox, sink, ckpt = (scratch_path(spark, p) for p in ("t-inbox", "t-sink", "t-ckpt"))
+    _deliver(spark, inbox, [("a", D(2019, 5, 1), "x"), ("b", D(2019, 5, 2), "x"), ("c", None, "x")])
+    query = jobs.row_counts_stream(jobs.file_stream(spark, inbox, spark.createDataFrame([], SCHEMA).schema), "edittm", sink, ckpt)
+    _run(query)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 1
+    assert {tuple(r)[:2] for r in jobs.read_keyed_changes(spark, sink, ["partition_date"]).collect()} == {("201905", 2), ("201701", 1)}
