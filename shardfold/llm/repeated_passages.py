@@ -254,10 +254,14 @@ def _without(texts: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], _KEPT.names)
 
 
-@F.arrow_udf(BinaryType())
-def _part(texts: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
-    parts = zip(texts.cast(pa.binary()), low.to_pylist(), high.to_pylist())
-    return pa.array([text.as_py()[a : b + LENGTH] for text, a, b in parts], pa.binary())
+def _parts(text: Column, stretches: Column) -> Column:
+    """The bytes of each of the ``stretches`` (low, high, anchor) of one text, which is held once for all of them."""
+
+    def part(data: Column, s: Column) -> Column:
+        content = F.substring(data, s["low"] + 1, s["high"] - s["low"] + LENGTH)
+        return F.struct(s["low"].alias("low"), content.alias("content"), s["anchor"].alias("anchor"))
+
+    return F.flatten(F.transform(F.array(text.cast("binary")), lambda data: F.transform(stretches, lambda s: part(data, s))))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -284,8 +288,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     key = ["id", "text_hash"]
     open_ = marks.where("not whole").groupBy(*key).agg(F.collect_set(F.struct("low", "high", "anchor")).alias("s"))
-    cut = texts.join(open_, key).dropDuplicates(key).select(*key, "text", F.inline("s"))
-    strings = cut.select(*key, "low", _part("text", "low", "high").alias("content"), "anchor")
+    strings = texts.join(open_, key).dropDuplicates(key).select(*key, F.inline(_parts(F.col("text"), F.col("s"))))
     dealt = strings.repartition("anchor").sortWithinPartitions("anchor", "id", "text_hash", "low")
     spans = marks.where("whole").select(*key, "low", "high").unionByName(
         dealt.mapInArrow(_shard_rows, "id bigint, text_hash int, low int, high int")

@@ -83,6 +83,14 @@ def test_pipeline_drops_copies_that_are_four_fifths_the_same(spark):
     assert {r.doc_id for r in kept.collect()} == {1, 3}
 
 
+def test_parts_of_a_text_are_cut_by_bytes(spark):
+    text = "é" * 80 + prose(1, 60)
+    frame = spark.createDataFrame([(text, [(1, 1, 7), (60, 90, 8)]), (text, [])], "text string, s array<struct<low: int, high: int, anchor: bigint>>")
+    found = [r[0] for r in frame.select(repeated_passages._parts(F.col("text"), F.col("s"))).collect()]
+    data = text.encode()
+    assert [[(p.low, bytes(p.content), p.anchor) for p in parts] for parts in found] == [[(1, data[1:101], 7), (60, data[60:190], 8)], []]
+
+
 def test_repeated_passages_match_a_scan_of_every_string(docs, rows):
     seen, want = set(), {}
     for doc_id, text in sorted({(i, t or "") for i, t, *_ in rows if i is not None}):
