@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructType
 
 from shardfold.llm.shingles import distinct_by_text, mixed, shingle_hashes
-from shardfold.session import checkpoint_root, scratch_path
+from shardfold.session import checkpoint_root, scratch_path, stored_steps
 
 TREES, DEPTH, SMALL = 12, 7, 16
 #: Minwise shingles of an entry.
@@ -29,6 +29,8 @@ MINS = 64
 #: Bits in which the sketches of two linked entries may differ; about 5 of 64 do at the least similarity,
 #: and more only by chance, which has more room in small sets.
 FAR, FAR_SMALL, SMALL_SET = 16, 24, 100
+#: Most words of 64 bits in the table by which texts are picked before a shuffle.
+MOST_WORDS = 1 << 20
 
 _SET = (
     StructType().add("n", LongType()).add("d1", LongType()).add("d2", LongType())
@@ -225,10 +227,23 @@ def _near(pairs: DataFrame, entries: DataFrame, least: int) -> DataFrame:
     return _stored(pairs.distinct().join(a, "a").join(b, "b").where(close).select("a", "b", apart.alias("apart")), "near-pairs")
 
 
+def _picked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``texts`` of all entries in ``wanted``, and of about a tenth of the others, without a shuffle of texts.
+
+    Each wanted entry sets a bit in a table with eight bits for each of them, which is small enough for every task.
+    A join with the entries themselves must follow.
+    """
+    words = min(MOST_WORDS, wanted.count() // 8 + 1)
+    place = F.xxhash64("entry")
+    word, bit = F.pmod(place, F.lit(words)).alias("word"), F.shiftrightunsigned(place, 58).cast("int").alias("bit")
+    set_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
+    table = wanted.select(word, bit).groupBy("word").agg(F.bit_or(set_bit).alias("bits"))
+    return texts.select("*", word, bit).join(F.broadcast(table), "word").where(F.getbit("bits", F.col("bit")) == 1).select(*texts.columns)
+
+
 def _links(near: DataFrame, texts: DataFrame, least: int) -> DataFrame:
     """Those of the pairs ``near`` (a, b) whose shingle sets are similar enough."""
-    ends = near.select(F.explode(F.array("a", "b")).alias("entry")).distinct()
-    wanted = texts.join(ends, "entry", "left_semi")
+    wanted = _picked(texts, near.select(F.explode(F.array("a", "b")).alias("entry")))
     held = near.select("a", "b").join(wanted.toDF("a", "text_a"), "a").join(wanted.toDF("b", "text_b"), "b")
     return held.where(similar(least)("text_a", "text_b")).select("a", "b").checkpoint()
 
@@ -249,7 +264,7 @@ def _rare_pairs(members: DataFrame, entries: DataFrame, texts: DataFrame, least:
     far apart begin with shingles of their own. No similar pair is lost, and ``a`` is always an
     entry outside its node's main group.
     """
-    held = texts.join(members, "entry").dropDuplicates(["entry"])
+    held = _picked(texts, members).join(members, "entry").dropDuplicates(["entry"])
     shingles = held.select("entry", F.explode(distinct_shingles("text")).alias("shingle"))
     counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"))
     ranked = shingles.join(counts.where("sets > 1"), "shingle").groupBy("entry").agg(
@@ -277,6 +292,20 @@ def near_duplicate_groups(docs: DataFrame, least: int = 85) -> DataFrame:
     without words are linked with nothing. Rows without an id are grouped with no others.
     """
     checkpoint_root(docs.sparkSession)
+    with stored_steps(docs.sparkSession):
+        known, entries, groups = _grouped(docs, least)
+    own = ["n", "d1", "d2"]
+    named = entries.select(*own, "entry").join(groups, "entry", "left")
+    named = named.select(*own, F.coalesce("component", "entry").alias("component"))
+    found = known.select("doc_id", *own).join(named, own, "left")
+    alone = F.col("doc_id").isNull() | (F.col("n") == 0)
+    return found.select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(alone, F.col("doc_id")).otherwise(F.col("component")).alias("component_id")
+    )
+
+
+def _grouped(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What is known of each document's shingle set, the different sets as entries, and the groups (entry, component) of these."""
     known = docs.select("doc_id", shingle_set("text").alias("s")).select("doc_id", "s.*").checkpoint()
     own = ["n", "d1", "d2"]
     entries = known.where("n > 0 and doc_id is not null").groupBy(*own).agg(
@@ -307,15 +336,7 @@ def near_duplicate_groups(docs: DataFrame, least: int = 85) -> DataFrame:
     )
     many = _stored(many, "large-nodes")
     pairs = across.unionByName(_rare_pairs(many, entries, texts, least)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    groups = _joined_groups(groups, _links(_near(pairs, entries, least), texts, least))
-
-    named = entries.select(*own, "entry").join(groups, "entry", "left")
-    named = named.select(*own, F.coalesce("component", "entry").alias("component"))
-    found = known.select("doc_id", *own).join(named, own, "left")
-    alone = F.col("doc_id").isNull() | (F.col("n") == 0)
-    return found.select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(alone, F.col("doc_id")).otherwise(F.col("component")).alias("component_id")
-    )
+    return known, entries, _joined_groups(groups, _links(_near(pairs, entries, least), texts, least))
 
 
 def first_of_groups(docs: DataFrame, least: int = 85) -> DataFrame:

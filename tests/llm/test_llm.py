@@ -75,6 +75,23 @@ def test_copies_unlike_each_other_stay_with_their_text(spark):
     assert Counter(r.component_id for r in found.collect()) == {0: 501}
 
 
+def test_no_step_leaves_shuffle_files(spark, docs):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = {path.getName() for path in map(disk.getAllFiles().apply, range(disk.getAllFiles().size()))}
+    near_duplicates.near_duplicate_groups(docs)
+    after = {path.getName() for path in map(disk.getAllFiles().apply, range(disk.getAllFiles().size()))}
+    assert not {name for name in after - before if name.startswith("shuffle_")}
+
+
+def test_texts_are_picked_before_they_are_shuffled(spark):
+    texts = spark.range(20_000).select(F.col("id").alias("entry"), F.lit("a text").alias("text"))
+    wanted = texts.select("entry").where("entry % 50 = 0")
+    picked = near_duplicates._picked(texts, wanted)
+    assert picked.join(wanted, "entry").count() == 400
+    assert picked.count() < 4000
+    assert near_duplicates._picked(texts, wanted.where("false")).count() == 0
+
+
 def test_pipeline_drops_copies_that_are_four_fifths_the_same(spark):
     words = [f"w{i}" for i in range(104)]
     ends = {1: 0, 2: 10, 3: 13}  # changed words at the end leave 100%, 82% and 77% of all shingles shared
