@@ -34,6 +34,8 @@ WORDS, PIECES = 200_000, 125_000
 
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 _ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+#: Texts that a worker holds as words and tokens at a time.
+AT_ONCE = 256
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -187,14 +189,20 @@ def bpe(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def encode(texts: pa.Array) -> pa.Array:
-        raw = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-        encoder = _encoder(definition)
-        ids = encoder.encode(raw)
-        return pa.StructArray.from_arrays([ids, encoder.decode(ids)], ["ids", "decoded"])
+        return encoded(texts, _encoder(definition))
 
     return encode(text)
 
 
+def encoded(texts: pa.Array, encoder: WordEncoder) -> pa.Array:
+    """``ids`` and ``decoded`` of each text, worked out for ``AT_ONCE`` texts at a time."""
+    parts = []
+    for low in range(0, max(1, len(texts)), AT_ONCE):
+        ids = encoder.encode(texts.slice(low, AT_ONCE).fill_null("").cast(pa.large_binary()).to_pylist())
+        parts.append(pa.StructArray.from_arrays([ids, encoder.decode(ids)], ["ids", "decoded"]))
+    return pa.concat_arrays(parts)
+
+
 def encoded_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of the token ids and of the decoded text of every document."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
