@@ -45,22 +45,36 @@ def incomplete_bills(spark: SparkSession, root: str) -> DataFrame:
     return bills.withColumn("problem", problem).where("problem is not null").select(*BILL, "problem", "lines", "live")
 
 
-def monthly_totals(lines: DataFrame, heads: DataFrame) -> DataFrame:
+def _added_up(lines: DataFrame, *by: str) -> DataFrame:
+    quantity = F.col("adj_qty").cast("bigint")
+    return lines.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.greatest(quantity, F.lit(0))).alias("gained_qty"),
+        F.sum(F.when(quantity < 0, quantity).otherwise(0)).alias("lost_qty"),
+    )
+
+
+def monthly_totals(lines: DataFrame, heads: DataFrame, bills: DataFrame | None = None) -> DataFrame:
     """Lines, stock gained and stock lost per month, warehouse and type, of current lines and headers.
 
-    ``lines`` has its month in ``partition_date``. Lines are added up per bill first, so the join with
-    the headers carries one row per bill and month. Lines without a header have type NULL.
+    ``lines`` has its month in ``partition_date``. Lines without a header have type NULL. With ``bills`` (the columns
+    of ``BILL``, no bill twice), only their lines count. The few bills then get their types first, and one join both picks
+    the lines and gives them their type. Otherwise lines are added up per bill first, so the join with the headers
+    carries one row per bill and month.
     """
     heads = heads.select(F.col("locno").alias("h_locno"), F.col("owner_no").alias("h_owner"), "adj_no", "adj_type")
-    quantity = F.col("adj_qty").cast("bigint")
-    bills = lines.groupBy("partition_date", "locno", "owner_no", "stockadj_no").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.greatest(quantity, F.lit(0))).alias("gained"),
-        F.sum(F.when(quantity < 0, quantity).otherwise(0)).alias("lost"),
-    )
-    same = (F.col("locno") == F.col("h_locno")) & F.col("owner_no").eqNullSafe(F.col("h_owner")) & (F.col("stockadj_no") == F.col("adj_no"))
-    return bills.join(heads, same, "left").groupBy("partition_date", "locno", "adj_type").agg(
-        F.sum("lines").alias("lines"), F.sum("gained").alias("gained_qty"), F.sum("lost").alias("lost_qty")
+
+    def typed(df: DataFrame, number: str) -> DataFrame:
+        same = (F.col("locno") == F.col("h_locno")) & F.col("owner_no").eqNullSafe(F.col("h_owner")) & (F.col(number) == F.col("adj_no"))
+        return df.join(heads, same, "left")
+
+    if bills is not None:
+        types = typed(bills, "bill_no").select(F.struct(*BILL).alias("bill"), "adj_type")
+        picked = lines.join(types, F.struct("locno", "owner_no", F.col("stockadj_no").alias("bill_no")) == F.col("bill"))
+        return _added_up(picked, "partition_date", "locno", "adj_type")
+    per_bill = _added_up(lines, "partition_date", "locno", "owner_no", "stockadj_no")
+    return typed(per_bill, "stockadj_no").groupBy("partition_date", "locno", "adj_type").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "gained_qty", "lost_qty")]
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardfold.plans.bills import current_heads, current_lines, monthly_totals
@@ -21,10 +21,6 @@ REPORT, LINES, HEADS = "monthly_report", "monthly_report_lines", "monthly_report
 GROUP, AMOUNTS = ("partition_date", "locno", "adj_type"), ("lines", "gained_qty", "lost_qty")
 
 
-def _bill(number: str) -> Column:
-    return F.struct("locno", "owner_no", F.col(number).alias("bill_no"))
-
-
 def _merged(lake: Lake, name: str, base: str | None, new: DataFrame, spec: TableSpec, tie: str, run_key: str) -> str:
     if base is None:
         return lake.publish(name, new, partition_by=[PARTITION_COL], run_key=run_key)
@@ -52,19 +48,15 @@ def update_monthly_report(
         LINES: _merged(lake, LINES, before[LINES], new_lines, line_spec, "adj_qty", run_key),
         HEADS: _merged(lake, HEADS, before[HEADS], new_heads, head_spec, "adj_type", run_key),
     }
-    touched = new_lines.select(_bill("stockadj_no").alias("bill")).union(new_heads.select(_bill("adj_no").alias("bill")))
-    touched = touched.distinct().checkpoint()
-
-    def totals(versions: dict[str, str], sign: int) -> DataFrame:
-        of_touched = [
-            lake.read(versions[name]).join(touched, _bill(number) == F.col("bill"), "left_semi")
-            for name, number in ((LINES, "stockadj_no"), (HEADS, "adj_no"))
-        ]
-        return monthly_totals(*of_touched).select(*GROUP, *[(sign * F.col(c)).alias(c) for c in AMOUNTS])
-
-    changed = totals(after, 1)
-    if since:
-        changed = changed.unionByName(totals(before, -1)).unionByName(lake.read(REPORT))
+    current = [lake.read(after[name]) for name in (LINES, HEADS)]
+    if since is None:
+        changed = monthly_totals(*current)
+    else:
+        touched = new_lines.select("locno", "owner_no", F.col("stockadj_no").alias("bill_no"))
+        touched = touched.union(new_heads.select("locno", "owner_no", "adj_no")).distinct().checkpoint()
+        replaced = monthly_totals(*[lake.read(before[name]) for name in (LINES, HEADS)], touched)
+        taken_back = replaced.select(*GROUP, *[(-F.col(c)).alias(c) for c in AMOUNTS])
+        changed = monthly_totals(*current, touched).unionByName(taken_back).unionByName(lake.read(REPORT))
     report = changed.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in AMOUNTS]).where("lines > 0")
     progress = {LOADED_UNTIL: run_ts.isoformat(), "shardfold.loaded_rows": 0} | {f"shardfold.{n}": v for n, v in after.items()}
     version = lake.publish(REPORT, report, run_key=run_key, properties=progress)

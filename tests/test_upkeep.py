@@ -20,6 +20,7 @@ from shardfold.sources.registry import TableSpec
 from shardfold.streaming.jobs import file_stream
 from shardfold.streaming.tables import stream_into_ods
 from tests.conftest import multiset
+from tests.test_plans import plan
 
 D = dt.datetime
 SPEC = TableSpec(name="bills", keys=("k", "part"), version_col="v", mode="3")
@@ -110,6 +111,26 @@ def test_report_follows_each_load_even_after_a_stop(spark, stop_at):
     assert load(1, lake) == whole and load(1, lake) == whole
 
 
+def test_totals_of_some_bills_shuffle_their_lines_once(spark):
+    owners = [(locno, owner) for locno in ("1", None) for owner in ("o", None)]
+    amounts = [(-2, "201901"), (3, "201902"), (3, "201902"), (None, "201901")]
+    lines = [(*who, bill, *amount) for who in owners for bill in ("A", "B", "C", None) for amount in amounts]
+    lines = spark.createDataFrame(lines, "locno string, owner_no string, stockadj_no string, adj_qty int, partition_date string")
+    heads = [(*who, bill, kind) for who in owners for bill, kind in (("A", "IN"), ("C", "OUT"), (None, "IN"))]
+    heads = spark.createDataFrame(heads, "locno string, owner_no string, adj_no string, adj_type string")
+    bills = spark.createDataFrame([(*who, bill) for who in owners for bill in ("A", "B", None)], "locno string, owner_no string, bill_no string")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        picked = monthly_totals(lines, heads, bills)
+        exchanges = [line for line in plan(picked).splitlines() if "Arguments: hashpartitioning(" in line]
+        assert sum("stockadj_no" in line for line in exchanges) == 1
+        assert multiset(picked.collect()) == multiset(monthly_totals(lines.where("stockadj_no is null or stockadj_no != 'C'"), heads).collect())
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_streamed_table_stays_small_and_readable(spark):
     lake, inbox = Lake.scratch(spark, "t_stream"), scratch_path(spark, "t-inbox")
     rows = [(str(i % 3), None, D(2019, 1 + i % 4, 1 + i), i) for i in range(12)]
