@@ -1,7 +1,7 @@
 """Upserts into an existing ODS table: merge new rows by key, and incremental pulls by watermark.
 
 A merge rewrites only the months it touches: those of the new rows, and those holding an old row
-with one of their keys. Only keys and months of the old table are read to find them. The new version
+with one of their keys. To find the latter, only the keys of the other months are read. The new version
 of the table is written with just these months, and every other month is attached to it as a
 partition pointing at the previous version's files, which are immutable and outlive that version. The swap to the new version is one catalog operation,
 so readers see the whole old table or the whole new one; a key whose winner changes month
@@ -11,7 +11,7 @@ leaves its old month in the same swap.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +66,17 @@ def merge_into_ods(
     return merge_rows(lake, name, incoming, spec, ["ods_update_time", *order_cols], run_key=run_key, properties=properties)
 
 
+def other_months(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], known: Collection[str]) -> DataFrame:
+    """The months, apart from those ``known``, in which ``existing`` has a row with a key of ``incoming``.
+
+    Keys are compared by their hashes, which are smaller to shuffle; two keys with one hash only get a month
+    rewritten that could have stayed.
+    """
+    key_hash = F.xxhash64(*[F.col(k).cast(existing.schema[k].dataType) for k in keys]).alias("key_hash")
+    others = existing.where(~F.col(PARTITION_COL).isin(sorted(known))).select(key_hash, PARTITION_COL)
+    return others.join(incoming.select(key_hash), "key_hash", "left_semi").select(PARTITION_COL).distinct()
+
+
 def merge_rows(lake: Lake, name: str, incoming: DataFrame, spec: TableSpec, tie_breakers: Sequence[str], **options: object) -> str:
     """Upsert ``incoming``, which has the columns of month-partitioned table ``name`` and one row per key.
 
@@ -74,11 +85,8 @@ def merge_rows(lake: Lake, name: str, incoming: DataFrame, spec: TableSpec, tie_
     """
     existing = lake.read(name)
     incoming = incoming.checkpoint()
-    # Hashes are smaller to shuffle than keys; two keys with one hash only get a month rewritten that could have stayed.
-    key_hash = F.xxhash64(*[F.col(k).cast(existing.schema[k].dataType) for k in spec.keys]).alias("key_hash")
-    replaced = existing.select(key_hash, PARTITION_COL).join(incoming.select(key_hash), "key_hash", "left_semi")
-    months = replaced.select(PARTITION_COL).union(incoming.select(PARTITION_COL)).distinct()
-    affected = {r[PARTITION_COL] for r in months.collect()}
+    affected = {r[PARTITION_COL] for r in incoming.select(PARTITION_COL).distinct().collect()}
+    affected |= {r[PARTITION_COL] for r in other_months(existing, incoming, spec.keys, affected).collect()}
     rows = existing.where(F.col(PARTITION_COL).isin(sorted(affected))).unionByName(incoming)
     rewritten = latest_per_key(rows, spec.keys, spec.version_col, tie_breakers=tie_breakers)
     return lake.replace_partitions(name, rewritten, affected, PARTITION_COL, **options)

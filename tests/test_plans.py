@@ -12,6 +12,7 @@ from shardfold.functions.temporal import month_partition
 from shardfold.operators import counts
 from shardfold.plans import reports
 from shardfold.plans.jobs import layer_condition
+from shardfold.plans.upsert import other_months
 from shardfold.sources.files import ParquetFolder
 from shardfold.sources.lake import Lake
 from shardfold.sources.registry import TableSpec
@@ -59,3 +60,15 @@ def test_ods_audit_prunes_month_partitions(spark):
     filters = next(line for line in text.splitlines() if "PartitionFilters" in line)
     assert "partition_date" in filters and "201801" in filters and "201901" in filters
     assert table.where(condition).count() == 2
+
+
+def test_merge_looks_for_replaced_rows_in_other_months_only(spark):
+    lake = Lake.scratch(spark, "t_months")
+    shape = "k string, part string, partition_date string"
+    rows = [("a", None, "201801"), ("b", "x", "201802"), ("c", None, "201803"), (None, None, "201804"), ("d", "x", "201805")]
+    lake.publish("ods", spark.createDataFrame(rows, shape), partition_by=["partition_date"])
+    incoming = spark.createDataFrame([("a", None, "201802"), ("b", "x", "201802"), (None, None, "201803"), ("c", "x", "201803")], shape)
+    months = other_months(lake.read("ods"), incoming, ["k", "part"], {"201802", "201803"})
+    filters = next(line for line in plan(months).splitlines() if "PartitionFilters" in line)
+    assert "NOT partition_date" in filters and "201802" in filters and "201803" in filters
+    assert {r.partition_date for r in months.collect()} == {"201801", "201804"}
