@@ -68,7 +68,7 @@ def load_new_rows(ctx: Consolidation, arrivals: Arrivals) -> DataFrame:
             else:
                 add = merge_into_ods if spec.keys else append_into_ods
                 add(ctx.lake, name, staged, spec, ctx.run_ts, run_key=ctx.run_key, properties=progress)
-        return ctx.run_ts, spec.name, loaded, ctx.lake.read(name).count()
+        return ctx.run_ts, spec.name, loaded, ctx.lake.row_count(name)
 
     return ctx.spark.createDataFrame(
         for_each_table(ctx, load), "run_time timestamp_ntz, table_name string, loaded_rows bigint, ods_rows bigint"

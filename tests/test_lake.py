@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shardfold.plans.jobs import to_ods
 from shardfold.plans.upsert import incremental_pull, merge_into_ods
-from shardfold.sources.lake import Lake
+from shardfold.sources.lake import ROWS_PROPERTY, Lake
 from shardfold.sources.registry import TableSpec
 
 D = dt.datetime
@@ -193,3 +193,19 @@ def test_removing_superseded_versions_needs_no_search_through_all_files(spark, m
         gone = lake.remove_superseded("t")
     assert len(gone) == 1 and gone[0].endswith(f"{first}/month=0")
     assert lake.read("t").count() == 4 and lake.unused_folders("t").isEmpty()
+
+
+def test_rows_of_shared_partitions_are_not_counted_again(spark):
+    lake = Lake.scratch(spark, "t_count")
+    shape = "k int, month string"
+    first = lake.publish("t", spark.createDataFrame([(i, str(i % 5)) for i in range(15)], shape), partition_by=["month"])
+    assert lake.row_count("t") == 15
+    # A made-up count, to tell whether the next version builds on it.
+    lake.set_properties(first, {ROWS_PROPERTY: 1015})
+    lake.replace_partitions("t", spark.createDataFrame([(1, "1"), (4, "5"), (4, "5")], shape), ["1", "5"], "month")
+    assert lake.row_count("t") == 1015 - 3 + 3 and lake.read("t").count() == 15
+    lake.replace_partitions("t", spark.createDataFrame([(1, "1")], shape), ["0", "1", "2"], "month")
+    assert lake.row_count("t") == lake.read("t").count() == 9
+    lake.replace_partitions("t", spark.createDataFrame([(5, "3")], shape), ["3"], "month")
+    lake.remove_superseded("t")
+    assert lake.row_count("t") == lake.read("t").count() == 7
